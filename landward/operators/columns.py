@@ -91,7 +91,7 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("column_name"), text(n).alias("value")) for n in names
     ])).alias("p")).select("p.column_name", "p.value")
-    return (pairs.groupBy("column_name", "value").agg()
+    return (pairs.distinct()
             .groupBy("column_name").agg(F.count(F.lit(1)).alias("number_of_unique_values")))
 
 
