@@ -194,5 +194,14 @@ def domain_report(df: DataFrame, formats: tuple[str, ...] = ("numeric", "numeric
     return one.select(F.inline(F.array(*structs)))
 
 
+def suggest_formats(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """For each column, the narrowest format whose alphabet takes every non-NULL value
+    (numeric, numericwithdashes, default, all), or None when none does. One scan."""
+    order = ("numeric", "numericwithdashes", "default", "all")
+    report = domain_report(df.select(*[col(c) for c in columns]), order).collect()
+    bad = {(r.column_name, r.format): r.outside_count for r in report}
+    return {c: next((f for f in order if bad[(c, f)] == 0), None) for c in columns}
+
+
 __all__ = ["pad_short", "encrypt", "decrypt", "encrypt_custom", "encrypt_bigint", "decrypt_bigint",
-           "mask_columns", "domain_report", "quote"]
+           "mask_columns", "domain_report", "suggest_formats", "quote"]

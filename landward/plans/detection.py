@@ -82,3 +82,15 @@ def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     return draft_pii_policy(spark, data_dir, user="landward", stamp=0).select(
         "column_name", *scoring.RATE_COLUMNS, "pii_flag", "review_flag")
 
+
+
+# Reference SQL (DuckDB dialect) for two detectors over a view named patient_notes.
+# DuckDB's regex engine agrees with Java on these two patterns.
+EXTRACT_IPS_SQL = (
+    "SELECT note_id, coalesce(regexp_extract_all(note_text, '"
+    + r"((25[0-5]|2[0-4][0-9]|[01]?[0-9][0-9]?)\.){3}(25[0-5]|2[0-4][0-9]|[01]?[0-9][0-9]?)"
+    + "', 0), []) AS matches FROM patient_notes")
+EXTRACT_EMAILS_SQL = (
+    "SELECT note_id, coalesce(regexp_extract_all(note_text, $$"
+    + r"[a-z0-9!#$%&'*+/=?^_`{|}~-]+@([a-z0-9]+\.)+([a-z0-9]+)"
+    + "$$, 0), []) AS matches FROM patient_notes")

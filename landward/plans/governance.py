@@ -232,3 +232,93 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [profiling.length_quantiles(read_table(spark, data_dir, f), f)
              for f in ("patient_notes", "patient_information")]
     return parts[0].unionByName(parts[1])
+
+
+def learn_pii_column_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn which columns hold personal data from reviewers' flag decisions.
+
+    Features: character trigrams of the column name (hashed) and the six detector
+    rates of the column's latest policy row; label: the reviewers' latest non-NULL
+    pii_flag for the column. A logistic regression (Spark ML) is fitted on decided
+    columns and scores every column of the latest registered versions that no
+    reviewer has decided. Output: table_name, column_name, pii_probability,
+    predicted_pii.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    decisions = read_table(spark, data_dir, "review_decisions").distinct().filter(
+        F.col("column_name").isNotNull() & F.col("pii_flag").isNotNull())
+    labels = decisions.groupBy("table_name", "column_name").agg(
+        F.max_by("pii_flag", F.struct("decided_at", "decision_id")).cast("double").alias("label"))
+    policy = pol.latest_policy(_policy(spark, data_dir)).groupBy("table_name", "column_name").agg(
+        *[F.max(F.coalesce(c, F.lit(0.0))).alias(c) for c in scoring.RATE_COLUMNS])
+    columns = registry.latest_registered(_registry(spark, data_dir)).select("table_name", "column_name") \
+        .distinct().unionByName(labels.select("table_name", "column_name")).distinct()
+    feats = (columns.join(policy, ["table_name", "column_name"], "left").na.fill(0.0, scoring.RATE_COLUMNS)
+             .withColumn("chars", F.split(F.lower(F.concat(F.lit("^"), "column_name", F.lit("$"))), "")))
+    data = feats.join(labels, ["table_name", "column_name"], "left")
+    model = Pipeline(stages=[
+        NGram(n=3, inputCol="chars", outputCol="grams"),
+        HashingTF(inputCol="grams", outputCol="name_tf", numFeatures=1 << 12),
+        VectorAssembler(inputCols=["name_tf", *scoring.RATE_COLUMNS], outputCol="features"),
+        LogisticRegression(maxIter=50, regParam=0.01),
+    ])
+    train = data.filter(F.col("label").isNotNull())
+    if train.select("label").distinct().count() < 2:
+        return data.filter(F.col("label").isNull()).select(
+            "table_name", "column_name", F.lit(None).cast("double").alias("pii_probability"),
+            F.lit(None).cast("boolean").alias("predicted_pii"))
+    fitted = model.fit(train)
+    scored = fitted.transform(data.filter(F.col("label").isNull()))
+    return scored.select("table_name", "column_name",
+                         vector_to_array("probability")[1].alias("pii_probability"),
+                         (F.col("prediction") == 1.0).alias("predicted_pii"))
+
+
+# Reference SQL (DuckDB dialect) for the control-table queries, over views named like
+# the tables. Each states what the query returns, for tests.
+LATEST_REGISTERED_SCHEMA_SQL = """
+SELECT DISTINCT r.table_name, r.column_number, r.column_name, r.data_type, r.update_time_stamp
+FROM schema_registry r
+JOIN (SELECT table_name, max(update_time_stamp) AS s FROM schema_registry GROUP BY table_name) m
+  ON r.table_name = m.table_name AND r.update_time_stamp = m.s
+"""
+
+LATEST_POLICY_LOOKUP_SQL = """
+WITH latest AS (
+  SELECT p.* FROM pii_policy p
+  JOIN (SELECT table_name, max(update_time_stamp) AS s FROM pii_policy GROUP BY table_name) m
+    ON p.table_name = m.table_name AND p.update_time_stamp = m.s)
+SELECT table_name, column_name, min(lower(trim(encryption_type))) AS encryption_type
+FROM latest WHERE pii_flag GROUP BY table_name, column_name
+"""
+
+UNPOLICED_COLUMNS_SQL = """
+WITH reg AS (
+  SELECT r.* FROM schema_registry r
+  JOIN (SELECT table_name, max(update_time_stamp) AS s FROM schema_registry GROUP BY table_name) m
+    ON r.table_name = m.table_name AND r.update_time_stamp = m.s),
+pol AS (
+  SELECT p.* FROM pii_policy p
+  JOIN (SELECT table_name, max(update_time_stamp) AS s FROM pii_policy GROUP BY table_name) m
+    ON p.table_name = m.table_name AND p.update_time_stamp = m.s)
+SELECT table_name, column_name, CAST(min(column_number) AS INTEGER) AS column_number
+FROM reg
+WHERE NOT EXISTS (SELECT 1 FROM pol WHERE pol.table_name = reg.table_name
+                  AND pol.column_name = reg.column_name)
+GROUP BY table_name, column_name
+"""
+
+RESUME_CANDIDATES_SQL = """
+WITH v AS (SELECT table_name, update_time_stamp, count(DISTINCT column_number) AS column_count
+           FROM schema_registry GROUP BY table_name, update_time_stamp),
+latest AS (SELECT table_name, max(update_time_stamp) AS s FROM schema_registry GROUP BY table_name)
+SELECT v.table_name, v.update_time_stamp, CAST(v.column_count AS INTEGER) AS column_count,
+       CASE WHEN v.update_time_stamp = latest.s THEN 'rescore' ELSE 'skip' END AS action
+FROM v JOIN latest USING (table_name)
+WHERE NOT EXISTS (SELECT 1 FROM pii_policy p WHERE p.table_name = v.table_name
+                  AND p.update_time_stamp = v.update_time_stamp)
+"""
