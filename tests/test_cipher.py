@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from landward.functions.ff1 import FF1, FORMAT_ALPHABETS, Alphabet
 from landward.operators import masking as M
@@ -48,6 +47,7 @@ def test_parameters_rejected():
 
 
 def test_column_round_trip_and_padding(spark):
+    # made-up addresses for the test
     rows = [(1, "ann@x.com"), (2, "a"), (3, ""), (4, None), (5, "ann@x.com")]
     df = spark.createDataFrame(rows, "id bigint, e string")
     enc = df.select("id", M.encrypt("e", "all", K128, b"tw", "e").alias("c"))
@@ -96,4 +96,3 @@ def test_masked_keys_join(spark):
     ea = a.select(M.encrypt("k", "numeric", K128, b"", "k").alias("m"))
     eb = b.select(M.encrypt("k", "numeric", K128, b"", "k").alias("m"))
     assert ea.join(eb, "m").count() == 2
-    assert F is not None

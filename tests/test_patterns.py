@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landward.functions import patterns as P
 from landward.operators import matches
 
+# Made-up sentence for the test: every contact detail in it is invented.
 GOLDEN = ("Call (012)-345-6789 or (230) 241 2422 between 5:00PM and 4:00 am, browse "
           "www.linkedin.com and https://google.com, note Jan 9th 2012 and 01/09/12, "
           "mail associative@mail.com, host 192.67.23.222.")
