@@ -2,15 +2,41 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landward.llm import simhash
+from landward.llm import decontamination, packing, simhash
 from landward.session import read_table
 
 
+def vocabulary(name: str) -> bytes:
+    """A tokenizer file's content, read where the job is started, from the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest doc_id among its near copies."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), width=3, radius=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in which."""
+    found = decontamination.contamination(read_table(spark, data_dir, "documents"),
+                                          read_table(spark, data_dir, "benchmark"), width=10, slack=2)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken")
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), ranks, capacity=2048)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "sequence_id", "offset")
