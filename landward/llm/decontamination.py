@@ -143,7 +143,8 @@ def search(index: DataFrame, items: pa.Table, width: int = 10, slack: int = 2, k
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
+            for n in range(batch.num_rows):
+                row = {name: batch.column(name)[n].as_buffer() for name in batch.schema.names}
                 docs, starts, words = (np.frombuffer(row[c], "<i8") for c in ("docs", "starts", "words"))
                 offsets, positions = (np.frombuffer(row[c], "<i4").astype(np.int64) for c in ("offsets", "positions"))
                 postings = np.frombuffer(row["terms"], "<u8"), offsets, positions
@@ -188,7 +189,7 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
     a key count as one. Items are sent to the tasks QUERY_BYTES at a time: more of them
     mean more passes over the stored index, not more memory.
     """
-    index = stage(build_index(docs, key, text), "postings")
+    index = stage(build_index(docs, key, text), "postings", group_bytes=16 * SEGMENT_BYTES)
     rows = items.select(F.coalesce(F.col(f"`{item_key}`").cast("string"), F.lit("")).alias("key"),
                         F.coalesce(F.col(f"`{text}`").cast("string"), F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landward.llm import decontamination, packing, simhash
+from landward.llm import chat, decontamination, packing, quality, sharding, simhash
 from landward.session import read_table
 
 
@@ -40,3 +40,31 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     packed = packing.pack_documents(read_table(spark, data_dir, "documents"), ranks, capacity=2048)
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document, and whether the base rule and its content lines let it stay."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_line_model(docs, read_table(spark, data_dir, "labels"))
+    return quality.judge(docs, model, keep=["doc_id"]).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "content_share")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard, of 16 of nearly equal size, and the place in it of each document."""
+    dealt = sharding.shard_documents(read_table(spark, data_dir, "documents"), shards=16)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of conversations as read back from their formatted text."""
+    done = chat.format_conversations(turns)
+    said = F.transform(chat.read_turns(F.col("text")),
+                       lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    learned = chat.learned_text(F.col("segments"))
+    return done.select("conv_id", F.size(said).cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+                       F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
+                       F.length("text").cast("long").alias("formatted_chars"))

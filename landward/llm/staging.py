@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from landward.session import shared_dir
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
+def stage(df: DataFrame, label: str, group_bytes: int | None = None) -> DataFrame:
     """The rows of df, written once as Parquet, so that a lost executor costs no second run.
 
-    The files stay until whoever owns the shared folder clears it.
+    `group_bytes` sets the size of the files' row groups, for tables with very long rows. The
+    files stay until whoever owns the shared folder clears it.
     """
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), f"{label}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.options(**({"parquet.block.size": group_bytes} if group_bytes else {})).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
