@@ -36,7 +36,7 @@ NOT_FIRST = byte_class(range(0x80, 0xC0))  # bytes after the first of a UTF-8 ch
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Line features that the model weighs; each is a share or a flag from 0 to 1.
 FEATURES = ("constant", "symbols", "upper_case", "digits", "punctuation", "short", "repeated_line",
-            "repeated_words", "ends_sentence")
+            "many_symbols", "mostly_upper_case")
 
 
 @dataclass
@@ -78,7 +78,6 @@ def read_lines(texts: pa.Array) -> Lines:
 
     # Lines, cut at newlines, that have a word.
     line_start, line_end, line_owner = word_spans(data != 10, edges)
-    before = running(in_repeat)
     a, b = np.searchsorted(starts, line_start), np.searchsorted(starts, line_end)
     full = b > a
     line_start, line_end, line_owner, a, b = (x[full] for x in (line_start, line_end, line_owner, a, b))
@@ -90,10 +89,10 @@ def read_lines(texts: pa.Array) -> Lines:
         total = running(mask)
         return np.minimum((total[line_end] - total[line_start]) / size, 1)
 
+    symbol, upper = share(SYMBOL[data]), share(UPPER[data])
     features = np.stack([
-        np.ones(len(a)), np.sqrt(share(SYMBOL[data])), share(UPPER[data]), share(DIGIT[data]),
-        np.sqrt(share(POINT[data])), b - a < 3, same, (before[b] - before[a]) / (b - a),
-        POINT[data[ends[b - 1] - 1]] if len(b) else np.zeros(0)], axis=1).astype(float)
+        np.ones(len(a)), symbol, upper, share(DIGIT[data]), share(POINT[data]), b - a < 3, same,
+        symbol > 0.05, upper > 0.5], axis=1).astype(float)
     return Lines(n_words, chars[last] - chars[first], symbols[last] - symbols[first],
                  np.bincount(line_owner[same], minlength=count), np.bincount(owner[in_repeat], minlength=count),
                  line_owner, b - a, features)
@@ -154,8 +153,7 @@ def train(features: np.ndarray, owner: np.ndarray, label: np.ndarray, rounds: in
     pair = real[:, 1:]
     seen = np.zeros((2, 2))
     np.add.at(seen, (label[at][:, :-1][pair], label[at][:, 1:][pair]), 1)
-    total = np.square(np.zeros(len(weights)))
-    total_step = np.zeros((2, 2))
+    total, total_step = np.zeros(len(weights)), np.zeros((2, 2))
     for _ in range(rounds):
         score = np.zeros((*at.shape, 2))
         score[..., 1] = np.where(real, (features @ weights)[at], 0)
@@ -177,7 +175,7 @@ def train(features: np.ndarray, owner: np.ndarray, label: np.ndarray, rounds: in
     return LineModel(weights, step)
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 2000, longest: int = 64) -> LineModel:
+def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 1000, longest: int = 32) -> LineModel:
     """Learn the line labels from documents marked good (quality 1) or bad (quality 0).
 
     Lines of good documents are content and lines of bad ones boilerplate. The model is
