@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landward.llm import chat, decontamination, packing, quality, sharding, simhash
+from landward.llm import (
+    chat, decontamination, licences, packing, pages, personal_data, quality, sharding, simhash,
+)
 from landward.session import read_table
 
 
@@ -68,3 +70,33 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
                        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
                        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"),
                        F.length("text").cast("long").alias("formatted_chars"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document is, or states in a line of its own."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"), licences.known_licences(spark))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the plain spans, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    rank = {kind: n for n, kind in enumerate(personal_data.KINDS)}
+
+    def joined(spans: Column) -> Column:
+        order = F.create_map(*[F.lit(x) for item in rank.items() for x in item])
+        spans = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], order[s["kind"]].alias("rank"), s["end"],
+                                                                   s["kind"])))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.array_remove(F.col("plain.kind"), kind)).alias(kind) for kind in rank]
+    counts = [(F.size("plain") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(rank, counts, strict=True)]
+    return found.select("doc_id", *counts, F.sha2(joined(F.col("plain")), 256).alias("base_sha256"),
+                        joined(F.concat("plain", "disguised")).alias("spans"),
+                        F.size("disguised").cast("long").alias("n_disguised"))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    source = read_table(spark, data_dir, "pages")
+    found = pages.extract_main_text(source, pages.fit_tag_weights(source), keep=["page_id", "url"])
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
