@@ -24,11 +24,10 @@ Span = tuple[int, int, str]
 
 _LOCAL = r"A-Za-z0-9._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
-_BEFORE_AT = re.compile(rf"[{_LOCAL}]*\Z")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NOT_LOCAL = re.compile(rf"[^{_LOCAL}]")
+_LOCAL_CHARS = frozenset(re.findall(f"[{_LOCAL}]", "".join(map(chr, range(128)))))
 
 
 def luhn(digits: str) -> bool:
@@ -55,9 +54,6 @@ def _emails(text: str) -> list[Span]:
     return found
 
 
-_LOCAL_CHARS = frozenset(chr(c) for c in range(128) if not _NOT_LOCAL.match(chr(c)))
-
-
 def plain_spans(text: str) -> list[Span]:
     """(start, end, kind) of all plain identifiers, by start and then kind.
 
@@ -97,77 +93,6 @@ _DISGUISED = re.compile(
     r"(?:\s*(?:[\[({<]\s*(?:dot|\.)\s*[\])}>]|\sdot\s|\.)\s*[a-z0-9-]+)+"
     r"|\s+at\s+(?!(?:an?|our|that|the|this|your)\s)[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*?"
     r"\s+dot\s+(?:com|edu|eu|gov|info|io|net|org|de|es|fr|uk|us)\b)")
-_AT = re.compile(rf"[{_LOCAL}]*\Z")
-_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
-_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_NOT_LOCAL = re.compile(rf"[^{_LOCAL}]")
-
-
-def luhn(digits: str) -> bool:
-    """Whether a digit string's check digit is right."""
-    total = 0
-    for n, digit in enumerate(reversed(digits)):
-        value = int(digit) * (1 + n % 2)
-        total += value - 9 * (value > 9)
-    return total % 10 == 0
-
-
-def _emails(text: str) -> list[Span]:
-    found, end, at = [], 0, text.find("@")
-    while at >= 0:
-        domain = _DOMAIN.match(text, at)
-        if domain:
-            start = at
-            while start > end and text[start - 1] in _LOCAL_CHARS:
-                start -= 1
-            if start < at:
-                found.append((start, domain.end(), "email"))
-                end = domain.end()
-        at = text.find("@", max(at + 1, end))
-    return found
-
-
-_LOCAL_CHARS = frozenset(chr(c) for c in range(128) if not _NOT_LOCAL.match(chr(c)))
-
-
-def plain_spans(text: str) -> list[Span]:
-    """(start, end, kind) of all plain identifiers, by start and then kind.
-
-    Matches of one kind don't overlap; they are taken from the left, as long as they go. One
-    that fails its check (an address part over 255, a wrong number of digits or check
-    digit) is dropped and nothing inside it is tried.
-    """
-    found = _emails(text) if "@" in text else []
-    for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
-            found.append((*match.span(), "ip"))
-    for match in _CARD.finditer(text):
-        if match.end() - match.start() >= 14:
-            digits = match[0].replace(" ", "").replace("-", "")
-            if 14 <= len(digits) <= 19 and luhn(digits):
-                found.append((*match.span(), "card"))
-    if "+" in text:
-        for match in _PHONE.finditer(text):
-            if 10 <= sum(map(str.isdigit, match[0])) <= 15:
-                found.append((*match.span(), "phone"))
-    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
-
-
-#: Letters that look like ASCII ones but have no compatibility form in Unicode: Cyrillic, then Greek.
-LOOK_ALIKE = str.maketrans("асеорхуіјѕԁһԛԝАВЕКМНОРСТХІЈЅ" "ονικαρΑΒΕΖΗΙΚΜΝΟΡΤΥΧ",
-                           "aceopxyijsdhqwABEKMHOPCTXIJS" "ovikapABEZHIKMNOPTYX")
-DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
-               "seven": "7", "eight": "8", "nine": "9"}
-_WORD = "|".join(DIGIT_WORDS)
-
-#: Seven or more digits in a row of which some are spelled out, after an optional "plus".
-_SPELLED = re.compile(rf"(?i)\b(?:plus[ -]+)?(?=[0-9 +-]*(?:{_WORD})\b)(?:(?:{_WORD}|[0-9])\b[ ,-]*){{6,}}(?:{_WORD}|[0-9])\b")
-_DIGIT_OR_PLUS = re.compile(rf"(?i)\b(?:{_WORD}|plus)\b|[0-9]")
-#: An address with "at" and "dot" in brackets, or both as words between spaces.
-_DISGUISED = re.compile(
-    rf"(?i)(?<![{_LOCAL}])[{_LOCAL}]+\s*(?:[\[({{<]\s*(?:at|@)\s*[\])}}>]|\s(?:at)\s)\s*[a-z0-9-]+"
-    r"(?:\s*(?:[\[({<]\s*(?:dot|\.)\s*[\])}>]|\sdot\s|\.)\s*[a-z0-9-]+)+")
 _AT = re.compile(r"(?i)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+")
 _DOT = re.compile(r"(?i)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+")
 #: What any disguise of an address or a spelled number needs.
