@@ -63,7 +63,7 @@ def plain_spans(text: str) -> list[Span]:
     """
     found = _emails(text) if "@" in text else []
     for match in _IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+        if all(len(part.lstrip("0")) <= 3 and int(part[-3:]) <= 255 for part in match[0].split(".")):
             found.append((*match.span(), "ip"))
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 14:
