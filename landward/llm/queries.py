@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landward.llm import (
-    chat, decontamination, licences, packing, pages, personal_data, quality, sharding, simhash,
+    chat, decontamination, licences, packing, pages, personal_data, quality, repeats, sharding, simhash,
 )
 from landward.session import read_table
 
@@ -100,3 +100,9 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_table(spark, data_dir, "pages")
     found = pages.extract_main_text(source, pages.fit_tag_weights(source), keep=["page_id", "url"])
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that stand elsewhere too."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=200)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
