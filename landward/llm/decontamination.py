@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ QUERY_BYTES = 8 << 20
 #: Stands for a null key inside a segment.
 NO_KEY = -1 << 63
 
-INDEX = "docs binary, starts binary, words binary, terms binary, offsets binary, positions binary"
+INDEX = "segment string, docs binary, starts binary, words binary, terms binary, offsets binary, positions binary"
 
 
 def terms_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,8 +63,8 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 row = {"docs": (piece.column(0).fill_null(NO_KEY).to_numpy(), "<i8"), "starts": (starts, "<i8"),
                        "words": (words, "<i8"), "terms": (distinct, "<u8"),
                        "offsets": (np.append(offsets, len(terms)), "<i4"), "positions": (positions[order], "<i4")}
-                yield pa.RecordBatch.from_pydict(
-                    {name: pa.array([column.astype(kind).tobytes()], pa.binary()) for name, (column, kind) in row.items()})
+                yield pa.RecordBatch.from_pydict({"segment": pa.array([uuid.uuid4().hex])} | {
+                    name: pa.array([column.astype(kind).tobytes()], pa.binary()) for name, (column, kind) in row.items()})
 
     return source.mapInArrow(work, INDEX)
 
@@ -119,11 +120,12 @@ def find_phrases(phrases: Phrases, terms: np.ndarray, offsets: np.ndarray, posit
     return alive[phrase], start
 
 
-FOUND = "`{}` long, n_words long, spans array<struct<start: long, end: long>>, items array<string>, near_items array<string>"
+FOUND = "segment string, place long, `{}` long, n_words long, spans array<struct<start: long, end: long>>, " \
+        "items array<string>, near_items array<string>"
 
 
 def search(index: DataFrame, items: pa.Table, width: int = 10, slack: int = 2, key: str = "doc_id") -> DataFrame:
-    """One row per indexed document: what it shares with the items (key, text).
+    """One row per indexed document, named by its segment and place: what it shares with the items (key, text).
 
     An item is cut into windows of `width` consecutive words; one with fewer words, but
     not none, is one window. Columns: the document's key; n_words; spans, the word ranges
@@ -144,7 +146,7 @@ def search(index: DataFrame, items: pa.Table, width: int = 10, slack: int = 2, k
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n in range(batch.num_rows):
-                row = {name: batch.column(name)[n].as_buffer() for name in batch.schema.names}
+                row = {name: batch.column(name)[n].as_buffer() for name in batch.schema.names[1:]}
                 docs, starts, words = (np.frombuffer(row[c], "<i8") for c in ("docs", "starts", "words"))
                 offsets, positions = (np.frombuffer(row[c], "<i4").astype(np.int64) for c in ("offsets", "positions"))
                 postings = np.frombuffer(row["terms"], "<u8"), offsets, positions
@@ -162,9 +164,10 @@ def search(index: DataFrame, items: pa.Table, width: int = 10, slack: int = 2, k
                 ranges = pa.StructArray.from_arrays(
                     [pa.array(first - starts[owner]), pa.array(last - starts[owner])], fields=list(span))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs, mask=docs == NO_KEY), pa.array(words), pa.ListArray.from_arrays(bounds, ranges),
+                    [pa.array([batch.column("segment")[n].as_py()] * len(docs)), pa.array(np.arange(len(docs))),
+                     pa.array(docs, mask=docs == NO_KEY), pa.array(words), pa.ListArray.from_arrays(bounds, ranges),
                      names_by_doc(doc, phrase, len(docs)), names_by_doc(near_doc, near, len(docs))],
-                    names=[key, "n_words", "spans", "items", "near_items"])
+                    names=["segment", "place", key, "n_words", "spans", "items", "near_items"])
 
     return index.mapInArrow(work, FOUND.format(key))
 
@@ -201,6 +204,6 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, slack: int
         found = one if found is None else found.unionByName(one)
     if turns > 1:
         together = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("items", "near_items")]
-        found = found.groupBy(key).agg(F.first("n_words").alias("n_words"),
+        found = found.groupBy("segment", "place").agg(F.first(key).alias(key), F.first("n_words").alias("n_words"),
                                        F.flatten(F.collect_list("spans")).alias("spans"), *together)
     return found.select(key, "n_words", covered_words("spans").alias("n_hit"), "items", "near_items")
