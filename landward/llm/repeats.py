@@ -23,7 +23,7 @@ from landward.llm.staging import stage
 from landward.llm.textmap import pieces, task_count, text_bytes
 
 #: Bytes of an anchor.
-ANCHOR = 40
+ANCHOR = 80
 #: Contexts in one run-length index, on average.
 INDEX_CONTEXTS = 8_000
 #: Different contexts of one anchor that may share an index; windows of commoner anchors are compared by digest.
