@@ -46,8 +46,15 @@ EMAIL_PATTERN = r"[a-z0-9!#$%&'*+/=?^_`{|}~-]+@([a-z0-9]+\.)+([a-z0-9]+)"
 #   match one character earlier.
 _EMAIL_LOCAL = r"[a-z0-9!#$%&'*+/=?^_`{|}~-]"
 EMAIL_SEARCH = r"(?:\G|(?<!" + _EMAIL_LOCAL + r"))" + EMAIL_PATTERN
-LINK_SEARCH = LINK_PATTERN.replace(r"|[a-z0-9.\-]+[.][a-z]{2,4}\/)",
-                                   r"|(?:\G|(?<![a-z0-9.\-]))[a-z0-9.\-]+[.][a-z]{2,4}\/)", 1)
+# What follows a link's prefix is a run of units: characters, or groups in parentheses. The
+# verbatim pattern finds the last unit that may end a link by giving back what it took, which
+# takes exponential time and unbounded stack on hostile text. This form, changed for cost
+# only, steps from one possible last unit to the next and never goes back.
+_LINK_GROUP = r"\((?:[^\s()<>]++|\([^\s()<>]++\))*+\)"
+_LINK_MARK = r"""[`!\[\]{};:'".,?\xab\xbb\u201c\u201d\u2018\u2019]"""
+_LINK_LAST = r"""(?:[^\s`!()\[\]{};:'".,<>?\xab\xbb\u201c\u201d\u2018\u2019]|""" + _LINK_GROUP + ")"
+LINK_SEARCH = (r"(?:https?://|www\d{0,3}[.]|(?:\G|(?<![a-z0-9.\-]))[a-z0-9.\-]+[.][a-z]{2,4}/)"
+               + f"(?:{_LINK_MARK}++|{_LINK_LAST}{_LINK_MARK}*+){_LINK_LAST}(?:{_LINK_MARK}*+{_LINK_LAST})*+")
 PHONE_SEARCH = r"(?:\G|(?<![^\s\w])|(?=\d))" + PHONE_PATTERN
 
 RATE_KINDS = ("ip", "time", "phone", "link", "date", "email")

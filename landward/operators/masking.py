@@ -14,21 +14,37 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import StringType
 
 from landward.functions.ff1 import FF1, FORMAT_ALPHABETS, Alphabet, format_name, pad_symbol
 from landward.operators.columns import col, quote
 
 BIGINT_MAX = 2 ** 63 - 1
+# Named formats from narrow to wide.
+FORMAT_ORDER = ("numeric", "numericwithdashes", "default", "all")
 
 
-def pad_short(c: Column, fmt: str) -> Column:
+@dataclass(frozen=True)
+class Format:
+    """A format and its alphabet. `extended` holds the symbols of `all` and any others a column needs."""
+
+    name: str
+    alphabet: str
+
+    @staticmethod
+    def of(fmt: Format | str) -> Format:
+        """The format of a given name; unknown names mean `default`."""
+        return fmt if isinstance(fmt, Format) else Format(format_name(fmt), FORMAT_ALPHABETS[format_name(fmt)])
+
+
+def pad_short(c: Column, fmt: Format | str) -> Column:
     """Left-pad values of 0 or 1 characters to 2 (`0` for digit formats, a space otherwise)."""
-    return F.when(F.length(c) < 2, F.lpad(c, 2, pad_symbol(fmt))).otherwise(c)
+    return F.when(F.length(c) < 2, F.lpad(c, 2, pad_symbol(Format.of(fmt).name))).otherwise(c)
 
 
 def _outside_re(symbols: str):
@@ -66,25 +82,25 @@ def _cipher_udf(key: bytes, tweak: bytes, symbols: str, label: str, column: str,
     return cipher
 
 
-def encrypt(c: Column | str, fmt: str, key: bytes, tweak: bytes, name: str | None = None) -> Column:
-    """Encrypt a column with a named format (numeric, numericwithdashes, all, default).
+def encrypt(c: Column | str, fmt: Format | str, key: bytes, tweak: bytes, name: str | None = None) -> Column:
+    """Encrypt a column with a format or the name of one (numeric, numericwithdashes, all, default).
 
     The value is cast to text and short values are padded; NULL stays NULL. Unknown
     format names use `default`.
     """
-    fmt = format_name(fmt)
+    fmt = Format.of(fmt)
     name = name or (c if isinstance(c, str) else "value")
     text = (col(c) if isinstance(c, str) else c).cast("string")
-    udf = _cipher_udf(key, tweak, FORMAT_ALPHABETS[fmt], fmt, name, decrypt=False)
+    udf = _cipher_udf(key, tweak, fmt.alphabet, fmt.name, name, decrypt=False)
     return udf(pad_short(text, fmt))
 
 
-def decrypt(c: Column | str, fmt: str, key: bytes, tweak: bytes, name: str | None = None) -> Column:
+def decrypt(c: Column | str, fmt: Format | str, key: bytes, tweak: bytes, name: str | None = None) -> Column:
     """Invert `encrypt`; the result is the padded plaintext."""
-    fmt = format_name(fmt)
+    fmt = Format.of(fmt)
     name = name or (c if isinstance(c, str) else "value")
     text = (col(c) if isinstance(c, str) else c).cast("string")
-    return _cipher_udf(key, tweak, FORMAT_ALPHABETS[fmt], fmt, name, decrypt=True)(text)
+    return _cipher_udf(key, tweak, fmt.alphabet, fmt.name, name, decrypt=True)(text)
 
 
 def encrypt_custom(c: Column | str, alphabet: str, min_length: int, max_length: int,
@@ -100,29 +116,32 @@ def _walk_udf(key: bytes, tweak: bytes, column: str, decrypt_: bool):
     symbols = FORMAT_ALPHABETS["numeric"]
     FF1(key, tweak, Alphabet(symbols))
 
-    @F.pandas_udf(LongType())
+    # Numbers travel as text: beside a NULL, pandas would hold them as floats and lose digits.
+    @F.pandas_udf(StringType())
     def walk(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ff1 = FF1(key, tweak, Alphabet(symbols))
         step = ff1.decrypt if decrypt_ else ff1.encrypt
         for s in batches:
             present = s.notna().to_numpy()
-            values = s[present].astype("int64")
-            if (values < 0).any():
+            codes, uniques = pd.factorize(s[present])
+            texts = [v.zfill(2) for v in uniques]
+            if any(t[0] == "-" for t in texts):
                 raise ValueError(f"column {column!r}: negative numbers cannot be encrypted")
-            codes, uniques = pd.factorize(values)
-            texts = [str(int(v)).zfill(2) for v in uniques]
             current = step(texts)
-            pending = [k for k, t in enumerate(current)
-                       if t[0] == "0" or int(t) > BIGINT_MAX]
+
+            def unfit(k: int) -> bool:
+                # Two digits stand for 0 to 99, whatever the first is, so they never walk on.
+                return len(current[k]) > 2 and (current[k][0] == "0" or int(current[k]) > BIGINT_MAX)
+
+            pending = [k for k in range(len(current)) if unfit(k)]
             while pending:
-                again = step([current[k] for k in pending])
-                for k, t in zip(pending, again):
+                for k, t in zip(pending, step([current[k] for k in pending]), strict=True):
                     current[k] = t
-                pending = [k for k in pending if current[k][0] == "0" or int(current[k]) > BIGINT_MAX]
+                pending = [k for k in pending if unfit(k)]
             out = pd.Series([None] * len(s), dtype=object)
             if len(texts):
-                out[present] = [int(current[k]) for k in codes]
-            yield out.astype("Int64")
+                out[present] = [current[k] for k in codes]
+            yield out
 
     return walk
 
@@ -135,16 +154,18 @@ def encrypt_bigint(c: Column | str, key: bytes, tweak: bytes, name: str | None =
     valid bigint and `decrypt_bigint` walks back.
     """
     name = name or (c if isinstance(c, str) else "value")
-    return _walk_udf(key, tweak, name, False)((col(c) if isinstance(c, str) else c).cast("bigint"))
+    text = (col(c) if isinstance(c, str) else c).cast("bigint").cast("string")
+    return _walk_udf(key, tweak, name, False)(text).cast("bigint")
 
 
 def decrypt_bigint(c: Column | str, key: bytes, tweak: bytes, name: str | None = None) -> Column:
     """Invert `encrypt_bigint` by decrypting until the value has no leading zero."""
     name = name or (c if isinstance(c, str) else "value")
-    return _walk_udf(key, tweak, name, True)((col(c) if isinstance(c, str) else c).cast("bigint"))
+    text = (col(c) if isinstance(c, str) else c).cast("bigint").cast("string")
+    return _walk_udf(key, tweak, name, True)(text).cast("bigint")
 
 
-def mask_columns(df: DataFrame, formats: dict[str, str], key: bytes, tweak: bytes,
+def mask_columns(df: DataFrame, formats: dict[str, Format | str], key: bytes, tweak: bytes,
                  decrypt_: bool = False, as_text: bool = True) -> DataFrame:
     """Encrypt (or decrypt) the columns in `formats`, keeping every column and its order.
 
@@ -194,14 +215,39 @@ def domain_report(df: DataFrame, formats: tuple[str, ...] = ("numeric", "numeric
     return one.select(F.inline(F.array(*structs)))
 
 
-def suggest_formats(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
-    """For each column, the narrowest format whose alphabet takes every non-NULL value
-    (numeric, numericwithdashes, default, all), or None when none does. One scan."""
-    order = ("numeric", "numericwithdashes", "default", "all")
-    report = domain_report(df.select(*[col(c) for c in columns]), order).collect()
+def fit_formats(df: DataFrame, wanted: dict[str, str]) -> dict[str, tuple[Format, bool]]:
+    """For each column, a format that holds all its values, and whether that is the wanted one.
+
+    `wanted` maps columns to the formats a policy names. A column keeps its format if that
+    holds every character of its values; else it gets the narrowest named format that
+    does, or `extended` with the column's own characters. One scan finds what fits, and a
+    second one the characters of columns that no named format holds.
+    """
+    if not wanted:
+        return {}
+    report = domain_report(df.select(*[col(c) for c in wanted]), FORMAT_ORDER).collect()
     bad = {(r.column_name, r.format): r.outside_count for r in report}
-    return {c: next((f for f in order if bad[(c, f)] == 0), None) for c in columns}
+    chosen = {}
+    for c, fmt in wanted.items():
+        policy = format_name(fmt)
+        name = next((f for f in (policy, *FORMAT_ORDER) if bad[c, f] == 0), None)
+        chosen[c] = (Format.of(name) if name else None, name == policy)
+    wide = [c for c, (fmt, _) in chosen.items() if fmt is None]
+    if wide:
+        known = FORMAT_ALPHABETS["all"]
+        others = df.select(*[F.array_distinct(F.split(F.translate(col(c).cast("string"), known, ""), "")).alias(f"c{n}")
+                             for n, c in enumerate(wide)])
+        found = None
+        for n in range(len(wide)):
+            part = others.select(F.lit(n).alias("n"), F.explode(f"c{n}").alias("x"))
+            found = part if found is None else found.unionByName(part)
+        extra: dict[int, list[str]] = {}
+        for row in found.filter("x <> ''").distinct().collect():
+            extra.setdefault(row.n, []).append(row.x)
+        for n, c in enumerate(wide):
+            chosen[c] = (Format("extended", known + "".join(sorted(extra[n]))), False)
+    return chosen
 
 
 __all__ = ["pad_short", "encrypt", "decrypt", "encrypt_custom", "encrypt_bigint", "decrypt_bigint",
-           "mask_columns", "domain_report", "suggest_formats", "quote"]
+           "mask_columns", "domain_report", "fit_formats", "Format", "quote"]

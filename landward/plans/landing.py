@@ -145,8 +145,10 @@ def read_csv_with_registry(spark: SparkSession, manifest: DataFrame, registry_df
 
     def one(r):
         typed = csv_with_schema(spark, r.location, schemas[r.table_name])
-        typed = typed.withColumn("_line", F.monotonically_increasing_id())
-        bad = typed.filter("_bad").select(F.col("_line"), F.lit(r.path).alias("path"))
+        # A landed file that is one CSV split is read in order, so the id is the line's number in it.
+        typed = typed.withColumn("_line", F.monotonically_increasing_id() + 1)
+        bad = typed.filter("_bad").select(F.col("_line").alias("line"), F.lit(r.path).alias("path"),
+                                          F.col("_record").alias("record"))
         bad.write.mode("overwrite").parquet(f"{quarantine}/{r.file_id}")
         c = spark.read.parquet(f"{quarantine}/{r.file_id}").count()
         n = typed.select(F.col("_bad")).count()
@@ -367,19 +369,14 @@ def release_reviewed(spark: SparkSession, store: LakeStore, loads: DataFrame, ke
 
 # Reference SQL (DuckDB dialect) for the manifest, over a view named landed_files.
 CLASSIFY_LANDING_MANIFEST_SQL = """
-WITH f AS (SELECT file_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM landed_files)
-SELECT file_id, path, file_name,
-  CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '^(.*)\\.[^.]*$', 1) ELSE file_name END
-    AS table_name,
-  CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\\.([^.]*)$', 1) ELSE file_name END
-    AS file_type,
-  CASE WHEN contains(file_name, '.') AND lower(regexp_extract(file_name, '\\.([^.]*)$', 1))
-       IN ('pdf', 'png', 'img') THEN 'document' ELSE 'table' END AS kind,
-  CASE WHEN contains(file_name, '.') AND lower(regexp_extract(file_name, '\\.([^.]*)$', 1))
-       IN ('pdf', 'png', 'img') THEN NULL
-       WHEN contains(file_name, '.') AND lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) = 'csv' THEN 'csv'
-       WHEN contains(file_name, '.') AND lower(regexp_extract(file_name, '\\.([^.]*)$', 1)) = 'parquet'
-         THEN 'parquet'
-       ELSE 'json' END AS reader
-FROM f
+WITH f AS (SELECT file_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM landed_files),
+g AS (SELECT *,
+  CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '^(.*)\\.[^.]*$', 1) ELSE file_name END AS table_name,
+  CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '\\.([^.]*)$', 1) ELSE file_name END AS file_type
+  FROM f)
+SELECT file_id, path, file_name, table_name, file_type,
+  CASE WHEN lower(file_type) IN ('pdf', 'png', 'img') THEN 'document' ELSE 'table' END AS kind,
+  CASE WHEN lower(file_type) IN ('pdf', 'png', 'img') THEN NULL
+       WHEN lower(file_type) IN ('csv', 'parquet') THEN lower(file_type) ELSE 'json' END AS reader
+FROM g
 """

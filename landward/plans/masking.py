@@ -105,28 +105,52 @@ def encrypt_bigint_cycle_walk(spark: SparkSession, data_dir: str, key: bytes | N
                                                     "Social_Security_Number").alias("masked"))
 
 
-def flagged_formats(policy: DataFrame, table: str) -> dict[str, str]:
-    """{column: format} of the table's latest policy (a handful of control rows)."""
+def policy_types(policy: DataFrame, table: str) -> dict[str, str]:
+    """{flagged column: format name} of the table's latest policy (a handful of control rows)."""
     rows = pol.policy_lookup(policy.filter(F.col("table_name") == table)).collect()
     return {r.column_name: format_name(r.encryption_type) for r in rows}
 
 
+def formats_for(df: DataFrame, types: dict[str, str]) -> dict[str, M.Format]:
+    """A format for every flagged column that holds its values; a column the table lacks is an error."""
+    missing = sorted(set(types) - set(df.columns))
+    if missing:
+        raise ValueError(f"flagged columns missing from the table: {missing}")
+    return {c: fmt for c, (fmt, _) in M.fit_formats(df, types).items()}
+
+
+LANDED_TABLES = {PATIENT_TABLE: "patient_information", "Patient_Notes": "patient_notes", "Bike_Status": "bike_status"}
+
+
+def masked_zone_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every flagged column of the landed tables, the format it is masked with and why."""
+    policy, rows = read_table(spark, data_dir, "pii_policy"), []
+    for table, name in LANDED_TABLES.items():
+        df, types = read_table(spark, data_dir, name), policy_types(policy, table)
+        fitted = M.fit_formats(df, {c: t for c, t in types.items() if c in df.columns})
+        for c, wanted in types.items():
+            fmt, fits = fitted.get(c, (None, None))
+            rows.append((table, c, wanted, fits, fmt and fmt.name, fmt and fmt.alphabet))
+    return spark.createDataFrame(rows, "table_name string, column_name string, policy_format string, "
+                                       "policy_fits boolean, format string, alphabet string")
+
+
 def mask_by_policy(spark: SparkSession, data_dir: str, key: bytes | None = None,
                    tweak: bytes | None = None) -> DataFrame:
     """The patient table with every column its latest policy flags encrypted, all as text."""
     key, tweak = _keys(spark, key, tweak)
-    formats = flagged_formats(read_table(spark, data_dir, "pii_policy"), PATIENT_TABLE)
-    return M.mask_columns(_patients(spark, data_dir), formats, key, tweak)
+    return M.mask_columns(_patients(spark, data_dir), _formats(spark, data_dir, None), key, tweak)
 
 
 def _formats(spark, data_dir, formats):
     if formats is not None:
         return formats
-    return flagged_formats(read_table(spark, data_dir, "pii_policy"), PATIENT_TABLE)
+    types = policy_types(read_table(spark, data_dir, "pii_policy"), PATIENT_TABLE)
+    return formats_for(read_table(spark, data_dir, "patient_information"), types)
 
 
 def write_masked_zone(spark: SparkSession, data_dir: str, root: str, key: bytes, tweak: bytes,
-                      user: str, stamp: int, formats: dict[str, str] | None = None) -> LakeStore:
+                      user: str, stamp: int, formats: dict[str, M.Format] | None = None) -> LakeStore:
     """Write the masked zone and the archive of one load of the patient table.
 
     `formats` defaults to the flagged columns of the table's latest policy.
@@ -141,7 +165,7 @@ def write_masked_zone(spark: SparkSession, data_dir: str, root: str, key: bytes,
     return store
 
 
-def decrypt_zone(zone: DataFrame, formats: dict[str, str], key: bytes, tweak: bytes) -> DataFrame:
+def decrypt_zone(zone: DataFrame, formats: dict[str, M.Format], key: bytes, tweak: bytes) -> DataFrame:
     """A zone table with its audit columns removed and flagged columns decrypted, all as text."""
     data = zone.drop(*AUDIT_ZONE)
     return M.mask_columns(data, formats, key, tweak, decrypt_=True)
@@ -149,7 +173,7 @@ def decrypt_zone(zone: DataFrame, formats: dict[str, str], key: bytes, tweak: by
 
 def decrypt_masked_zone(spark: SparkSession, data_dir: str, key: bytes | None = None,
                         tweak: bytes | None = None, root: str | None = None,
-                        out: str | None = None, formats: dict[str, str] | None = None) -> DataFrame:
+                        out: str | None = None, formats: dict[str, M.Format] | None = None) -> DataFrame:
     """Mask a load of the patient table, then read the zone back and decrypt it into `out`."""
     key, tweak = _keys(spark, key, tweak)
     root = root or work_root(spark, "lake")
@@ -162,7 +186,7 @@ def decrypt_masked_zone(spark: SparkSession, data_dir: str, key: bytes | None =
     return spark.read.parquet(out)
 
 
-def verify_zone(zone: DataFrame, archive: DataFrame, formats: dict[str, str], key: bytes,
+def verify_zone(zone: DataFrame, archive: DataFrame, formats: dict[str, M.Format], key: bytes,
                 tweak: bytes) -> DataFrame:
     """Audit a masked zone against its archive, column by column.
 
@@ -173,7 +197,14 @@ def verify_zone(zone: DataFrame, archive: DataFrame, formats: dict[str, str], ke
     """
     data = zone.drop(*AUDIT_ZONE)
     names = [c for c in archive.columns]
-    plain = M.mask_columns(data, formats, key, tweak, decrypt_=True)
+    # A stored value that no encryption can have made is kept apart, so that it matches nothing.
+    made = {c: (F.length(c) >= 2) & (F.translate(col(c).cast("string"), M.Format.of(f).alphabet, "") == "")
+            for c, f in formats.items()}
+    readable = data.select(*[F.when(made[c], col(c).cast("string")).alias(c) if c in formats else col(c) for c in names],
+                           *[F.coalesce(~ok, F.lit(False)).alias(f"{c}:foreign") for c, ok in made.items()])
+    plain = M.mask_columns(readable, formats, key, tweak, decrypt_=True)
+    plain = plain.select(*[F.when(col(f"{c}:foreign") == "true", F.lit("\0")).otherwise(col(c)).alias(c)
+                           if c in formats else col(c) for c in names])
     padded = archive.select(*[
         (M.pad_short(col(c).cast("string"), formats[c]) if c in formats else col(c).cast("string")).alias(c)
         for c in names])
@@ -205,7 +236,7 @@ def verify_zone(zone: DataFrame, archive: DataFrame, formats: dict[str, str], ke
 
 def verify_masked_zone(spark: SparkSession, data_dir: str, key: bytes | None = None,
                        tweak: bytes | None = None, root: str | None = None,
-                       formats: dict[str, str] | None = None) -> DataFrame:
+                       formats: dict[str, M.Format] | None = None) -> DataFrame:
     """Write one masked load of the patient table and audit it against its archive."""
     key, tweak = _keys(spark, key, tweak)
     root = root or work_root(spark, "lake")
@@ -216,7 +247,7 @@ def verify_masked_zone(spark: SparkSession, data_dir: str, key: bytes | None = N
                        store.read_zone("archive", PATIENT_TABLE, stamp), formats, key, tweak)
 
 
-def rekey_zone(store: LakeStore, table: str, stamp: int, formats: dict[str, str],
+def rekey_zone(store: LakeStore, table: str, stamp: int, formats: dict[str, M.Format],
                old: tuple[bytes, bytes], new: tuple[bytes, bytes]) -> None:
     """Re-encrypt a masked zone under a new key in one projection, replacing it in place.
 
@@ -241,7 +272,7 @@ def rekey_zone(store: LakeStore, table: str, stamp: int, formats: dict[str, str]
 def rekey_masked_zone(spark: SparkSession, data_dir: str, old_key: bytes | None = None,
                       old_tweak: bytes | None = None, new_key: bytes | None = None,
                       new_tweak: bytes | None = None, root: str | None = None,
-                      formats: dict[str, str] | None = None) -> DataFrame:
+                      formats: dict[str, M.Format] | None = None) -> DataFrame:
     """Mask a load with the old key, re-key the zone in place, and return it as text."""
     old_key, old_tweak = _keys(spark, old_key, old_tweak)
     if new_key is None:

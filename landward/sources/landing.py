@@ -18,6 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 DOCUMENT_TYPES = ("pdf", "png", "img")
 CORRUPT = "_corrupt_record"
+# A quote inside a quoted field is written twice, as in the JSON text of nested values.
+CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "escape": '"'}
 
 
 def classify(listing: DataFrame) -> DataFrame:
@@ -27,10 +29,10 @@ def classify(listing: DataFrame) -> DataFrame:
     table = F.when(has_dot, F.regexp_extract(name, r"^(.*)\.[^.]*$", 1)).otherwise(name)
     ftype = F.when(has_dot, F.regexp_extract(name, r"\.([^.]*)$", 1)).otherwise(name)
     low = F.lower(ftype)
-    kind = F.when(has_dot & low.isin(*DOCUMENT_TYPES), F.lit("document")).otherwise(F.lit("table"))
+    kind = F.when(low.isin(*DOCUMENT_TYPES), F.lit("document")).otherwise(F.lit("table"))
     reader = (F.when(kind == "document", F.lit(None).cast("string"))
-              .when(has_dot & (low == "csv"), F.lit("csv"))
-              .when(has_dot & (low == "parquet"), F.lit("parquet"))
+              .when(low == "csv", F.lit("csv"))
+              .when(low == "parquet", F.lit("parquet"))
               .otherwise(F.lit("json")))
     return listing.select("file_id", "path", name.alias("file_name"), table.alias("table_name"),
                           ftype.alias("file_type"), kind.alias("kind"), reader.alias("reader"))
@@ -75,7 +77,7 @@ def read_landed(spark: SparkSession, location: str, reader: str,
     if reader == "parquet":
         return LandedRead(spark.read.parquet(location), None)
     if reader == "csv":
-        base = spark.read.option("header", True).option("mode", "PERMISSIVE")
+        base = spark.read.options(**CSV_OPTIONS)
         if schema is None:
             schema = base.option("inferSchema", True).csv(location).schema
         parsed = (base.schema(_with_corrupt(schema)).option("columnNameOfCorruptRecord", CORRUPT)
@@ -101,13 +103,12 @@ def read_landed(spark: SparkSession, location: str, reader: str,
 def csv_with_schema(spark: SparkSession, location: str, columns: list[tuple[str, str]]) -> DataFrame:
     """Read a CSV file as text and convert each field to its registered type.
 
-    Returns the typed columns plus `_line` (1-based data line) and `_bad` (the field
-    count differs, or a non-empty field does not convert). Strings keep their text;
-    array, map and struct columns are parsed from JSON text.
+    Returns the typed columns plus `_bad` (the field count differs, or a non-empty field
+    does not convert) and `_record` (the fields as read, or the whole line if their number
+    is wrong). Strings keep their text; array, map and struct columns are parsed from JSON text.
     """
     text_schema = StructType([StructField(n, StringType(), True) for n, _ in columns])
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).option("enforceSchema", True)
+    raw = (spark.read.options(**CSV_OPTIONS).option("columnNameOfCorruptRecord", CORRUPT).option("enforceSchema", True)
            .schema(_with_corrupt(text_schema)).csv(location))
     out, bad = [], F.col(CORRUPT).isNotNull()
     for name, dtype in columns:
@@ -115,9 +116,10 @@ def csv_with_schema(spark: SparkSession, location: str, columns: list[tuple[str,
         if dtype == "string":
             typed = c
         elif dtype.startswith(("array", "map", "struct")):
-            typed = F.from_json(c, dtype, {"mode": "PERMISSIVE"})
+            typed = F.when(F.try_parse_json(c).isNotNull(), F.from_json(c, dtype, {"mode": "PERMISSIVE"}))
         else:
             typed = F.expr(f"try_cast(`{name.replace('`', '``')}` AS {dtype})")
         bad = bad | (c.isNotNull() & (F.length(c) > 0) & typed.isNull())
         out.append(typed.alias(name))
-    return raw.select(*out, bad.alias("_bad"))
+    fields = F.to_json(F.struct(*[F.col("`" + n.replace("`", "``") + "`") for n, _ in columns]))
+    return raw.select(*out, bad.alias("_bad"), F.coalesce(F.col(CORRUPT), fields).alias("_record"))
