@@ -30,12 +30,14 @@ def text(name: str) -> Column:
 
 
 def column_stats(df: DataFrame, *, profile: bool = True, rates: bool = True,
-                 columns: list[str] | None = None) -> DataFrame:
+                 columns: list[str] | None = None, distinct_error: float | None = None) -> DataFrame:
     """One row per column, from one scan of `df`.
 
     Output columns: column_name, data_type, number_of_rows, and when `profile`:
     missing_count, percent_missing, minimum_value, maximum_value, minimum_length,
-    average_length, maximum_length; when `rates`: ip_rate ... email_rate.
+    average_length, maximum_length; when `rates`: ip_rate ... email_rate; with
+    `distinct_error`: approx_unique_values, an estimate with that relative error, NULL
+    counting as one value.
     """
     names = columns or df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
@@ -54,6 +56,8 @@ def column_stats(df: DataFrame, *, profile: bool = True, rates: bool = True,
             ]
         if rates:
             aggs += [F.count_if(has_match(t, k)).alias(f"{k}{i}") for k in RATE_KINDS]
+        if distinct_error is not None:
+            aggs.append((F.approx_count_distinct(t, distinct_error) + F.bool_or(t.isNull()).cast("int")).alias(f"u{i}"))
     one_row = df.agg(*aggs)
     rows = F.col("rows")
     structs = []
@@ -73,6 +77,8 @@ def column_stats(df: DataFrame, *, profile: bool = True, rates: bool = True,
         if rates:
             fields += [F.try_divide(F.col(f"{k}{i}"), rows).cast("double").alias(f"{k}_rate")
                        for k in RATE_KINDS]
+        if distinct_error is not None:
+            fields.append(F.coalesce(f"u{i}", F.lit(0)).cast("bigint").alias("approx_unique_values"))
         structs.append(F.struct(*fields))
     return one_row.select(F.inline(F.array(*structs)))
 
@@ -91,21 +97,10 @@ def distinct_counts(df: DataFrame, columns: list[str] | None = None) -> DataFram
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("column_name"), text(n).alias("value")) for n in names
     ])).alias("p")).select("p.column_name", "p.value")
-    return (pairs.distinct()
-            .groupBy("column_name").agg(F.count(F.lit(1)).alias("number_of_unique_values")))
-
-
-def approx_distinct_counts(df: DataFrame, rsd: float = 0.02,
-                           columns: list[str] | None = None) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column (NULL counting as one), one pass, no shuffle of values."""
-    names = columns or df.columns
-    aggs = []
-    for i, n in enumerate(names):
-        aggs += [F.approx_count_distinct(text(n), rsd).alias(f"d{i}"),
-                 F.max(col(n).isNull().cast("int")).alias(f"z{i}")]
-    one = df.agg(*aggs)
-    return one.select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("column_name"),
-                 (F.col(f"d{i}") + F.coalesce(F.col(f"z{i}"), F.lit(0))).cast("bigint")
-                 .alias("approx_unique_values"))
-        for i, n in enumerate(names)])))
+    # Long texts are told apart by their digests, so that no text is shuffled.
+    key = F.when(F.length("value") > 64, F.sha2("value", 256)).otherwise(F.col("value"))
+    counts = (pairs.select("column_name", key.alias("value"), (F.length("value") > 64).alias("long")).distinct()
+              .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")))
+    every = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    return every.join(counts, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("number_of_unique_values"))

@@ -199,9 +199,9 @@ def apply_decisions(policy: DataFrame, decisions: DataFrame, user: str, stamp: i
     Returns (new policy rows, rejected decisions with a reason). A decision applies when
     its table_name matches exactly, it is not older than the latest version, and its
     column (if any) exists in the version. Decisions take effect in order of
-    (decided_at, decision_id); a later non-NULL value overrides. A table-level
-    decision (NULL column) applies to every column. Any applicable release clears the
-    review flag.
+    (decided_at, decision_id); a later non-NULL value overrides. A flag or format counts
+    for the column that the decision names; a decision without a column can only release
+    the table. Any applicable release clears the review flag.
     """
     latest = latest_policy(policy)
     version = latest.groupBy("table_name", "column_name").agg(
@@ -222,9 +222,7 @@ def apply_decisions(policy: DataFrame, decisions: DataFrame, user: str, stamp: i
     rejected = checked.filter(F.col("reason").isNotNull()).select(
         "decision_id", "table_name", "column_name", "decided_by", "decided_at", "reason")
     ok = checked.filter(F.col("reason").isNull()).drop("reason", "_col", "_exists", "policy_stamp")
-    table_level = ok.filter(F.col("column_name").isNull()).drop("column_name").join(
-        version.select("table_name", "column_name"), "table_name")
-    per_column = ok.filter(F.col("column_name").isNotNull()).unionByName(table_level)
+    per_column = ok.filter(F.col("column_name").isNotNull())
     order = F.struct("decided_at", "decision_id")
     last = per_column.groupBy("table_name", "column_name").agg(
         F.max_by("pii_flag", F.when(F.col("pii_flag").isNotNull(), order)).alias("d_pii"),

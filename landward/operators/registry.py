@@ -111,8 +111,3 @@ def history_diff(registry: DataFrame) -> DataFrame:
         "table_name", "update_time_stamp", F.col("column_number").cast("int"), "previous_stamp",
         F.col("o.column_name").alias("old_name"), F.col("o.data_type").alias("old_type"),
         F.col("n.column_name").alias("new_name"), F.col("n.data_type").alias("new_type"))
-
-
-def names_differ(incoming_names: list[str], registered: list[tuple[int, str]]) -> bool:
-    """Whether an ordered list of names differs from a registered version's (count, order or name)."""
-    return list(incoming_names) != [n for _, n in sorted(registered)]

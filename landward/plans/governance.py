@@ -132,8 +132,11 @@ def rescore_on_drift(spark: SparkSession, data_dir: str, root: str | None = None
     previous = pol.latest_policy(policy).join(rates.select("table_name").distinct(), "table_name", "left_semi")
     rows = pol.rescore(rates, previous, user, stamp)
     store = LakeStore(spark, root or work_root(spark, "lake"))
+    if root is None:
+        store.seed_control("pii_policy", policy)
     store.write_control("pii_policy", rows)
-    return store.read_control("pii_policy").filter(F.col("update_time_stamp") == stamp)
+    return store.read_control("pii_policy").filter(
+        (F.col("update_time_stamp") == stamp) & F.col("table_name").isin(sorted(changed)))
 
 
 def apply_review_decisions(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -192,10 +195,12 @@ def column_profile(spark: SparkSession, data_dir: str, root: str | None = None,
     """
     user = user or load_user(spark)
     stamp = stamp if stamp is not None else load_stamp(spark)
-    rows = profiling.audited_profile(_patients(spark, data_dir), table, user, stamp)
+    data = _patients(spark, data_dir)
+    rows = profiling.audited_profile(data, table, user, stamp)
     if guard:
         rows = profiling.hide_ranges(rows, hidden_columns(_policy(spark, data_dir), table,
-                                                          rows.select("column_name")))
+                                                          spark.createDataFrame([(c,) for c in data.columns],
+                                                                                "column_name string")))
     store = LakeStore(spark, root or work_root(spark, "lake"))
     store.write_control("column_profile", rows)
     return store.read_control("column_profile").filter(

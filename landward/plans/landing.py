@@ -17,17 +17,19 @@ from pyspark.sql import functions as F
 from landward.functions.patterns import RATE_KINDS
 from landward.operators import policy as pol
 from landward.operators import registry
+from landward.operators.columns import col, column_stats
+from landward.operators.masking import fit_formats, mask_columns
 from landward.operators.matches import match_counts
-from landward.plans.ingest import LoadResult, ingest
+from landward.plans.ingest import SUMMARY_SCHEMA, LoadResult, UnreadableFile, ingest
 from landward.session import load_stamp, load_user, read_table, work_root
-from landward.sinks.store import CONTROL_SCHEMAS, LakeStore, write_audited
+from landward.sinks.store import AUDIT_ZONE, CONTROL_SCHEMAS, LakeStore, write_audited
 from landward.sources import documents
 from landward.sources.landing import classify, csv_with_schema, list_folder, read_landed
 
 log = logging.getLogger(__name__)
 
 BATCH_SCHEMA = ("file_id bigint, table_name string, stamp bigint, file_type string, status string, "
-                "row_count bigint, schema_verdict string, route string")
+                "row_count bigint, schema_verdict string, route string, masked_columns array<string>")
 
 
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,44 +190,50 @@ def stamp_of(ts: datetime) -> int:
 
 
 def ingest_batch(spark: SparkSession, store: LakeStore, manifest: DataFrame, key: bytes, tweak: bytes,
-                 user: str | None = None, done: set[int] | None = None, summary: str | None = None
-                 ) -> DataFrame:
-    """Ingest every table file in arrival order (modification_time, then file_id).
-
-    Each load sees the control rows of the loads before it, so loads run one after the
-    other; the work inside each load is distributed. A file whose bytes cannot be read
-    as its format is reported as failed and writes nothing further. `done` skips files
-    already loaded (a restart). With `summary`, each load's summary row is written to
+                 user: str | None = None, done: set[int] | None = None, summary: str | None = None,
+                 side_by_side: int = 8) -> DataFrame:
+    """Ingest every table file; one row per file, in arrival order (modification_time, then file_id).
+
+    A load depends on the control rows of the loads of its own table before it, and on no
+    others, so the files of one table are loaded one after the other and up to
+    `side_by_side` tables at once. A file whose bytes cannot be read as its format is
+    reported as failed and writes nothing; any other error ends the batch. `done` skips
+    files already loaded (a restart). With `summary`, each load's row is written to
     summary/<file_id> as it finishes.
     """
     rows = (manifest.filter(F.col("kind") == "table")
             .select("file_id", "path", "location", "reader", "table_name", "file_type",
                     "modification_time", "uploaded_by")
             .orderBy("modification_time", "file_id").collect())
-    out = []
+    queues: dict[str, list] = {}
     for r in rows:
-        if done and r.file_id in done:
-            continue
+        if not done or r.file_id not in done:
+            queues.setdefault(r.table_name, []).append(r)
+
+    def load(r) -> tuple:
         stamp = stamp_of(r.modification_time)
         try:
             res = ingest(spark, store, r.location, r.reader, r.table_name, r.file_type,
                          user or r.uploaded_by or load_user(spark), stamp, key, tweak, r.path)
+        except UnreadableFile as error:
+            log.warning("file %s cannot be read: %s", r.file_id, error)
+            row = (r.file_id, r.table_name, stamp, r.file_type.lower(), "failed", None, None, None, None)
+        else:
             row = (r.file_id, res.table_name, stamp, res.file_type, "loaded", res.row_count,
-                   res.schema_verdict, res.route)
-        except Exception as err:
-            log.warning("load of file %s failed: %s", r.file_id, str(err).splitlines()[0][:200])
-            row = (r.file_id, r.table_name, stamp, r.file_type.lower(), "failed", None, None, None)
-        out.append(row)
+                   res.schema_verdict, res.route, res.masked_columns)
         if summary:
-            spark.createDataFrame([row], BATCH_SCHEMA).write.mode("overwrite").parquet(
-                f"{summary}/{r.file_id}")
-    return spark.createDataFrame(out, BATCH_SCHEMA)
+            spark.createDataFrame([row], BATCH_SCHEMA).write.mode("overwrite").parquet(f"{summary}/{r.file_id}")
+        return row
+
+    loaded = [row for rows in _per_file(list(queues.values()), lambda queue: [load(r) for r in queue], side_by_side)
+              for row in rows]
+    place = {r.file_id: n for n, r in enumerate(rows)}
+    return spark.createDataFrame(sorted(loaded, key=lambda row: place[row[0]]), BATCH_SCHEMA)
 
 
 def ingest_one(spark: SparkSession, store: LakeStore, location: str, reader: str, table: str,
                file_type: str, user: str, stamp: int, key: bytes, tweak: bytes) -> DataFrame:
     res: LoadResult = ingest(spark, store, location, reader, table, file_type, user, stamp, key, tweak)
-    from landward.plans.ingest import SUMMARY_SCHEMA
     return spark.createDataFrame([res.row()], SUMMARY_SCHEMA)
 
 
@@ -290,7 +298,6 @@ def resume_interrupted_ingest(spark: SparkSession, data_dir: str, root: str | No
         archive = store.zone_path("archive", r.table_name, r.update_time_stamp)
         if not store.exists(archive):
             continue
-        from landward.operators.columns import column_stats
         data = spark.read.parquet(archive)
         rates = column_stats(data, profile=False).select(F.lit(r.table_name).alias("table_name"),
                                                           "column_name", *[f"{k}_rate" for k in RATE_KINDS])
@@ -305,66 +312,55 @@ def resume_interrupted_ingest(spark: SparkSession, data_dir: str, root: str | No
 def leak_scan(spark: SparkSession, store: LakeStore, loads: DataFrame, threshold: float = 0.35) -> DataFrame:
     """Columns of loads in the non_pii and masked zones that still look like personal data.
 
-    loads: table_name, stamp, route (for example an ingest_batch summary). The zone's
-    own values are scored (audit columns excluded); columns the load masked are skipped.
+    loads: the result of `ingest_batch`. The zone's own values are scored, without audit
+    columns and the columns that this load masked. Of two loads of one table at one stamp
+    the later counts, as its output replaced the other's.
     """
-    from landward.operators.columns import column_stats
-    from landward.sinks.store import AUDIT_ZONE
-    rows = loads.filter(F.col("route").isin("non_pii", "masked")).select(
-        "table_name", "stamp", "route").distinct().collect()
-    latest = pol.latest_policy(store.read_control("pii_policy"))
-    parts = []
-    for r in rows:
+    last = {(r.table_name, r.stamp): r for r in loads.collect() if r.status == "loaded"}
+
+    def one(r) -> list[tuple]:
         zone = store.read_zone(r.route, r.table_name, r.stamp).drop(*AUDIT_ZONE)
-        masked = set()
-        if r.route == "masked":
-            masked = {x.column_name for x in latest.filter((F.col("table_name") == r.table_name)
-                                                           & F.col("pii_flag")).collect()}
-        cols = [c for c in zone.columns if c not in masked]
-        if not cols:
-            continue
-        stats = column_stats(zone.select(*cols), profile=False)
-        best = F.greatest(*[F.col(f"{k}_rate") for k in RATE_KINDS])
-        kind = F.coalesce(*[F.when(F.col(f"{k}_rate") == best, F.lit(k)) for k in RATE_KINDS])
-        parts.append(stats.select(F.lit(r.table_name).alias("table_name"), F.lit(r.stamp).cast("bigint")
-                                  .alias("stamp"), F.lit(r.route).alias("zone"), "column_name",
-                                  best.alias("max_rate"), kind.alias("kind"))
-                     .filter(F.col("max_rate") >= threshold))
-    if not parts:
-        return spark.createDataFrame([], "table_name string, stamp bigint, zone string, column_name string, "
-                                         "max_rate double, kind string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        columns = [c for c in zone.columns if c not in r.masked_columns]
+        stats = column_stats(zone.select(*[col(c) for c in columns]), profile=False).collect() if columns else []
+        found = []
+        for row in stats:  # one row per column
+            rates = [(row[f"{k}_rate"] or 0.0, -n, k) for n, k in enumerate(RATE_KINDS)]
+            rate, _, kind = max(rates)
+            if rate >= threshold:
+                found.append((r.table_name, r.stamp, r.route, row.column_name, rate, kind))
+        return found
+
+    scanned = _per_file([r for r in last.values() if r.route in ("non_pii", "masked")], one)
+    return spark.createDataFrame([row for rows in scanned for row in rows],
+                                 "table_name string, stamp bigint, zone string, column_name string, "
+                                 "max_rate double, kind string")
 
 
 def release_reviewed(spark: SparkSession, store: LakeStore, loads: DataFrame, key: bytes, tweak: bytes,
                      user: str) -> DataFrame:
-    """Move loads that sat in review to the zone their table routes to now, from the archive."""
-    from landward.functions.ff1 import format_name
-    from landward.operators.masking import mask_columns
-    waiting = loads.filter(F.col("route") == "review").select("table_name", "stamp").distinct().collect()
+    """Move loads that sat in review to the zone their table routes to now, from the archive.
+
+    The review zone keeps no rows of a released load.
+    """
+    waiting = {(r.table_name, r.stamp): r for r in loads.collect() if r.status == "loaded"}
+    waiting = [r for r in waiting.values() if r.route == "review"]
     routes = {r.table_name: r.route for r in pol.route_decision(
         store.read_control("schema_registry"), store.read_control("pii_policy")).collect()}
-    lookup = pol.policy_lookup(store.read_control("pii_policy"))
-    out = []
-    for r in waiting:
+
+    def one(r) -> tuple:
         route = routes.get(r.table_name, "review")
-        if route in ("non_pii", "masked"):
+        if route != "review":
             data = store.read_zone("archive", r.table_name, r.stamp)
             if route == "masked":
-                formats = {x.column_name: format_name(x.encryption_type) for x in
-                           lookup.filter(F.col("table_name") == r.table_name).collect()}
-                data = mask_columns(data, formats, key, tweak, as_text=False)
-            try:
-                store.write_zone(data, route, r.table_name, user, r.stamp)
-            except Exception as err:
-                # a value the chosen format cannot encrypt: the load stays in review
-                log.warning("load %s/%s stays in review: %s", r.table_name, r.stamp,
-                            str(err).splitlines()[0][:200])
-        out.append((r.table_name, r.stamp, route))
-    return spark.createDataFrame(out, "table_name string, stamp bigint, new_route string")
+                flagged = pol.policy_lookup(store.read_control("pii_policy", r.table_name)).collect()
+                types = {x.column_name: x.encryption_type for x in flagged}
+                # An older load may lack a column that was flagged later.
+                fitted = fit_formats(data, {c: t for c, t in types.items() if c in data.columns})
+                data = mask_columns(data, {c: fmt for c, (fmt, _) in fitted.items()}, key, tweak, as_text=False)
+            store.write_zone(data, route, r.table_name, user, r.stamp)
+        return r.table_name, r.stamp, route
+
+    return spark.createDataFrame(_per_file(waiting, one), "table_name string, stamp bigint, new_route string")
 
 
 # Reference SQL (DuckDB dialect) for the manifest, over a view named landed_files.

@@ -18,9 +18,10 @@ PROFILE_OUT = ["column_name", "number_of_rows", "number_of_unique_values", "perc
 
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+    """The table's own files as a stream, be it one file or a folder of part files."""
     schema = read_table(spark, data_dir, name).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(data_dir))
+            .parquet(f"{data_dir}/{name}.parquet"))
 
 
 def stream_column_profile(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

@@ -16,8 +16,6 @@ copies. A missing control folder reads as an empty table.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,25 +62,32 @@ class LakeStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.published = False  # whether the session's SQL views show this store
 
     # control tables -------------------------------------------------------------
     def control_path(self, name: str) -> str:
         return f"{self.root}/control/{name}"
 
-    def read_control(self, name: str) -> DataFrame:
+    def read_control(self, name: str, table: str | None = None) -> DataFrame:
+        """A control table, or only the versions of one landed table, without listing the others."""
         ddl = CONTROL_SCHEMAS[name]
         schema = _schema(self.spark, ddl)
         path = self.control_path(name)
         if not _exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(path)
-        return df.select(*schema.names)
+        reader = self.spark.read.schema(schema)
+        if table is not None:
+            names = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+            reader, path = reader.option("basePath", path), f"{path}/table_name={names.escapePathName(table)}"
+            if not _exists(self.spark, path):
+                return self.spark.createDataFrame([], schema)
+        return reader.parquet(path).select(*schema.names)
 
     def write_control(self, name: str, rows: DataFrame) -> None:
         """Append a control version, replacing any rows of the same (table, stamp)."""
         schema = _schema(self.spark, CONTROL_SCHEMAS[name])
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        (out.repartition(1, "table_name", "update_time_stamp").write
+        (out.repartition("table_name", "update_time_stamp").write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("table_name", "update_time_stamp").parquet(self.control_path(name)))
         self.refresh_sql_tables()
@@ -95,12 +100,12 @@ class LakeStore:
         """Define the three control tables as SQL views over their folders."""
         for name in CONTROL_SCHEMAS:
             self.read_control(name).createOrReplaceTempView(name)
+        self.published = True
 
     def refresh_sql_tables(self) -> None:
-        catalog = self.spark.catalog
-        for name in CONTROL_SCHEMAS:
-            if catalog.tableExists(name):
-                self.read_control(name).createOrReplaceTempView(name)
+        """Show the latest rows, if this is the store that the session's views show."""
+        if self.published:
+            self.publish_sql_tables()
 
     # zones and archive ----------------------------------------------------------
     def zone_path(self, zone: str, table: str, stamp: int) -> str:
@@ -112,8 +117,11 @@ class LakeStore:
             raise ValueError(f"unknown zone {zone!r}; zones are {ZONES}")
         check_audit_names(df, AUDIT_ZONE)
         path = self.zone_path(zone, table, stamp)
-        (df.withColumns({"user_name": F.lit(user), "time_stamp": F.lit(stamp).cast("bigint")})
-         .write.mode("overwrite").parquet(path))
+        rows = df.withColumns({"user_name": F.lit(user), "time_stamp": F.lit(stamp).cast("bigint")})
+        rows.write.mode("overwrite").parquet(path)
+        for other in ZONES:  # a load has rows in one zone only
+            if other != zone and self.exists(self.zone_path(other, table, stamp)):
+                rows.limit(0).write.mode("overwrite").parquet(self.zone_path(other, table, stamp))
         return path
 
     def write_archive(self, df: DataFrame, table: str, stamp: int) -> str:
@@ -133,7 +141,3 @@ def write_audited(df: DataFrame, path: str, mode: str, user: str, stamp: int) ->
     check_audit_names(df, AUDIT_CONTROL)
     (df.withColumns({"update_user_name": F.lit(user), "update_time_stamp": F.lit(stamp).cast("bigint")})
      .write.mode(mode).parquet(path))
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)

@@ -76,7 +76,8 @@ def test_bigint_cycle_walk(spark):
         if r.v is None:
             assert r.m is None
             continue
-        assert len(str(r.m)) == max(2, len(str(r.v)))
+        # 0 to 99 count as two digits, of which the first may be 0
+        assert r.m <= 99 if r.v <= 99 else len(str(r.m)) == len(str(r.v))
         if r.v >= 10:
             assert r.d == r.v
 

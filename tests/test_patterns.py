@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import duckdb
 from pyspark.sql import functions as F
@@ -10,19 +11,19 @@ from pyspark.sql import functions as F
 from landward.functions import patterns as P
 from landward.operators import matches
 
-# Made-up sentence for the test: every contact detail in it is invented.
-GOLDEN = ("Call (012)-345-6789 or (230) 241 2422 between 5:00PM and 4:00 am, browse "
-          "www.linkedin.com and https://google.com, note Jan 9th 2012 and 01/09/12, "
-          "mail associative@mail.com, host 192.67.23.222.")
-
+# Made-up sentences for the test, built around one value for each branch of the detectors'
+# grammars; every contact detail is invented.
 EXPECTED = {
-    "ips": ["192.67.23.222"],
-    "phones": ["(012)-345-6789", "(230) 241 2422"],
-    "times": ["5:00PM", "4:00 am"],
-    "links": ["www.linkedin.com", "https://google.com"],
-    "dates": ["Jan 9th 2012", "01/09/12"],
-    "emails": ["associative@mail.com"],
+    "times": ["07:05", "11:59 Pm", "23:08"],
+    "ips": ["10.20.30.40", "8.8.255.0"],
+    "phones": ["(555) 010-4477", "555-0199", "1-555 010 0000"],
+    "links": ["http://docs.example.org/a_(b)", "www7.example.net", "wiki.example.io/page"],
+    "dates": ["3rd of March 2019", "Oct. 21", "5/6/2020"],
+    "emails": ["front-desk@clinic.example", "x+y@a1.b2"],
 }
+GOLDEN = ("Ring {0[phones][0]}, {0[phones][1]} or {0[phones][2]}; {0[times][0]}, {0[times][1]}, not {0[times][2]}. "
+          "Read {0[links][0]}, {0[links][1]} and {0[links][2]}. Since {0[dates][0]}, {0[dates][1]}, {0[dates][2]}: "
+          "{0[emails][0]}, {0[emails][1]}. Hosts {0[ips][0]} and {0[ips][1]}.").format(EXPECTED)
 
 
 def _wide(spark, rows):
@@ -88,6 +89,15 @@ def test_search_forms_match_verbatim_patterns(spark):
     assert all(v == 0 for v in row.values()), row
 
 
+def test_hostile_links_cost_little(spark):
+    texts = ["www.a" + "!" * 30_000, "www.a" + "(a)" * 30_000, "http://" + "(" * 30_000, "a.b/" + "(a" * 30_000]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    start = time.monotonic()
+    found = [r[0] for r in df.select(P.extract("t", "link")).collect()]
+    assert [len(x) for x in found] == [0, 1, 0, 0] and found[1] == [texts[1]]
+    assert time.monotonic() - start < 10
+
+
 def test_matches_agree_with_duckdb(spark, sf_mid):
     """IP, e-mail and time lists match DuckDB's regex engine on the clinical notes."""
     path = f"{sf_mid}/patient_notes.parquet"
@@ -112,9 +122,9 @@ def test_long_form_and_top_values(spark):
     long = matches.matches_long(df, "note_id", "note_text")
     rows = {(r.note_id, r.kind, r.position): r.match for r in long.collect()}
     assert rows[(2, "ip", 1)] == "10.0.0.1" and rows[(2, "ip", 2)] == "10.0.0.1"
-    assert rows[(1, "phone", 2)] == "(230) 241 2422"
+    assert rows[(1, "phone", 2)] == EXPECTED["phones"][1]
     assert not any(k[0] == 3 for k in rows)
     top = {(r.kind, r.rank): (r.match, r.occurrences, r.notes)
            for r in matches.top_values(long, "note_id").collect()}
     assert top[("ip", 1)] == ("10.0.0.1", 2, 1)
-    assert top[("ip", 2)] == ("192.67.23.222", 1, 1)
+    assert top[("ip", 2)] == ("10.20.30.40", 1, 1)
