@@ -21,7 +21,7 @@ def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int = 1
     """The table's own files as a stream, be it one file or a folder of part files."""
     schema = read_table(spark, data_dir, name).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .parquet(f"{data_dir}/{name}.parquet"))
+            .parquet(f"{data_dir}/{name}.parque[t]"))  # a stream takes a single file only by a pattern
 
 
 def stream_column_profile(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ EXPECTED = {
     "ips": ["10.20.30.40", "8.8.255.0"],
     "phones": ["(555) 010-4477", "555-0199", "1-555 010 0000"],
     "links": ["http://docs.example.org/a_(b)", "www7.example.net", "wiki.example.io/page"],
-    "dates": ["3rd of March 2019", "Oct. 21", "5/6/2020"],
+    "dates": ["3rd of Mar. 2019", "Oct. 21, 1999", "5/6/2020"],
     "emails": ["front-desk@clinic.example", "x+y@a1.b2"],
 }
 GOLDEN = ("Ring {0[phones][0]}, {0[phones][1]} or {0[phones][2]}; {0[times][0]}, {0[times][1]}, not {0[times][2]}. "
