@@ -61,8 +61,7 @@ def canonical(text: Column, lines: bool = False) -> Column:
 
 def digest(form: Column) -> Column:
     """The digest under which a canonical text is looked up; null for one without words."""
-    form = F.trim(form)
-    return F.when(form != "", F.sha2(form, 256))
+    return F.nullif(F.sha2(F.trim(form), 256), F.sha2(F.lit(""), 256))
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
