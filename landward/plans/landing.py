@@ -11,7 +11,7 @@ import concurrent.futures as cf
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landward.functions.patterns import RATE_KINDS
@@ -23,8 +23,8 @@ from landward.operators.matches import match_counts
 from landward.plans.ingest import SUMMARY_SCHEMA, LoadResult, UnreadableFile, ingest
 from landward.session import load_stamp, load_user, read_table, work_root
 from landward.sinks.store import AUDIT_ZONE, CONTROL_SCHEMAS, LakeStore, write_audited
-from landward.sources import documents
-from landward.sources.landing import classify, csv_with_schema, list_folder, read_landed
+from landward.sources import documents, layouts
+from landward.sources.landing import classify, list_folder
 
 log = logging.getLogger(__name__)
 
@@ -79,109 +79,79 @@ def _per_file(rows: list, fn, workers: int = 4) -> list:
 
 def read_csv_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
     """Header names, inferred types and data-line count of every CSV file."""
-    rows = manifest.filter(F.col("reader") == "csv").select("file_id", "location").collect()
-
-    def one(r):
-        read = read_landed(spark, r.location, "csv")
-        try:
-            counts = read.cached.agg(F.count(F.lit(1)).alias("n")).collect()[0]
-        finally:
-            read.release()
-        fields = read.data.schema.fields
-        return (r.file_id, [f.name for f in fields], [f.dataType.simpleString() for f in fields], counts.n)
-
-    return spark.createDataFrame(_per_file(rows, one),
-                                 "file_id bigint, column_names array<string>, column_types array<string>, "
-                                 "row_count bigint")
+    return layouts.csv_layouts(manifest.filter(F.col("reader") == "csv"))
 
 
 def read_parquet_files(spark: SparkSession, manifest: DataFrame) -> DataFrame:
-    rows = manifest.filter(F.col("reader") == "parquet").select("file_id", "location").collect()
+    """Column names, types and row count of every Parquet file, from its footer."""
+    return layouts.parquet_layouts(manifest.filter(F.col("reader") == "parquet"))
 
-    def one(r):
-        df = spark.read.parquet(r.location)
-        return (r.file_id, df.columns, [f.dataType.simpleString() for f in df.schema.fields], df.count())
 
-    return spark.createDataFrame(_per_file(rows, one),
-                                 "file_id bigint, column_names array<string>, column_types array<string>, "
-                                 "row_count bigint")
+def read_json_files(spark: SparkSession, manifest: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """Sorted keys, record count and malformed-line count of every JSON-lines file.
 
+    With `quarantine`, the malformed lines are written there as file_id, path and record.
+    """
+    files = manifest.filter(F.col("reader") == "json").select("file_id", "path", "location")
+    if quarantine:
+        bad = layouts.json_lines(files).filter("keys is null")
+        bad.select("file_id", "path", F.col("value").alias("record")).write.mode("overwrite").parquet(quarantine)
+    return layouts.json_layouts(files).drop("column_types")
 
-def read_json_files(spark: SparkSession, manifest: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """Sorted keys, record count and malformed-line count of every JSON-lines file."""
-    rows = manifest.filter(F.col("reader") == "json").select("file_id", "path", "location").collect()
 
-    def one(r):
-        read = read_landed(spark, r.location, "json")
-        try:
-            bad = read.corrupt.count()
-            good = read.data.count() if read.data.columns else 0
-            if quarantine and bad:
-                (read.corrupt.withColumn("path", F.lit(r.path))
-                 .write.mode("overwrite").parquet(f"{quarantine}/{r.file_id}"))
-        finally:
-            read.release()
-        return (r.file_id, sorted(read.data.columns), good, bad)
-
-    return spark.createDataFrame(_per_file(rows, one),
-                                 "file_id bigint, column_names array<string>, row_count bigint, "
-                                 "corrupt_count bigint")
-
-
-def _registered_columns(registry_df: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """{table: [(name, type), ...]} of each latest version; ties: lowest type per position."""
-    latest = registry.latest_registered(registry_df).groupBy("table_name", "column_number").agg(
-        F.min(F.struct("data_type", "column_name")).alias("e"))
-    out: dict[str, list] = {}
-    for r in latest.orderBy("table_name", "column_number").collect():
-        out.setdefault(r.table_name, []).append((r.e.column_name, r.e.data_type))
-    return out
+def registered_layouts(registry_df: DataFrame) -> DataFrame:
+    """(table_name, names, types) of each latest registered version; ties: lowest type per position."""
+    column = F.struct("column_number", "e.column_name", "e.data_type")
+    return (registry.latest_registered(registry_df).groupBy("table_name", "column_number")
+            .agg(F.min(F.struct("data_type", "column_name")).alias("e"))
+            .groupBy("table_name").agg(F.sort_array(F.collect_list(column)).alias("columns"))
+            .select("table_name", F.col("columns.column_name").alias("names"), F.col("columns.data_type").alias("types")))
 
 
 def read_csv_with_registry(spark: SparkSession, manifest: DataFrame, registry_df: DataFrame,
                            quarantine: str) -> DataFrame:
-    """Read CSV files with their table's latest registered schema; count rows that do not fit."""
-    schemas = _registered_columns(registry_df)
-    rows = [r for r in manifest.filter(F.col("reader") == "csv")
-            .select("file_id", "path", "location", "table_name").collect() if r.table_name in schemas]
-
-    def one(r):
-        typed = csv_with_schema(spark, r.location, schemas[r.table_name])
-        # A landed file that is one CSV split is read in order, so the id is the line's number in it.
-        typed = typed.withColumn("_line", F.monotonically_increasing_id() + 1)
-        bad = typed.filter("_bad").select(F.col("_line").alias("line"), F.lit(r.path).alias("path"),
-                                          F.col("_record").alias("record"))
-        bad.write.mode("overwrite").parquet(f"{quarantine}/{r.file_id}")
-        c = spark.read.parquet(f"{quarantine}/{r.file_id}").count()
-        n = typed.select(F.col("_bad")).count()
-        return (r.file_id, r.table_name, n, c)
-
-    return spark.createDataFrame(_per_file(rows, one),
-                                 "file_id bigint, table_name string, row_count bigint, bad_rows bigint")
+    """Read CSV files with their table's latest registered schema; count rows that do not fit.
+
+    A row fits if it has as many fields as the schema and each field that isn't empty converts
+    to its type; nested types are read as JSON text. The others are written to `quarantine` as
+    file_id, path, line (its number in the file) and record.
+    """
+    files = (manifest.filter(F.col("reader") == "csv").select("file_id", "path", "location", "table_name")
+             .join(registered_layouts(registry_df), "table_name").withColumn("width", F.size("types")))
+    kinds = [row.kind for row in files.select(F.explode("types").alias("kind")).distinct().collect()]
+
+    def fits(value: Column, kind: Column) -> Column:
+        test = F.lit(True)
+        for name in kinds:
+            if name.startswith(("array", "map", "struct")):
+                test = F.when(kind == name, F.try_parse_json(value).isNotNull()).otherwise(test)
+            elif name != "string":
+                test = F.when(kind == name, value.try_cast(name).isNotNull()).otherwise(test)
+        return F.coalesce(value == "", F.lit(True)) | test
+
+    records, _, lines = layouts.csv_records(files, "width")
+    records = records.withColumn("bad", ~F.col("whole") | ~F.forall(F.zip_with("fields", "types", fits), lambda ok: ok))
+    bad = layouts.line_numbers(records.filter("bad"), lines)
+    bad.select("file_id", "path", "line", F.col("value").alias("record")).write.mode("overwrite").parquet(quarantine)
+    counts = records.groupBy("file_id").agg(F.count("*").alias("rows"), F.count_if("bad").alias("bad"))
+    return files.join(counts, "file_id", "left").select(
+        "file_id", "table_name", F.coalesce("rows", F.lit(0)).alias("row_count"), F.coalesce("bad", F.lit(0)).alias("bad_rows"))
 
 
 def drift_report(spark: SparkSession, manifest: DataFrame, registry_df: DataFrame) -> DataFrame:
-    """One verdict per table file against its table's latest registered schema."""
-    rows = manifest.filter(F.col("kind") == "table").select("file_id", "location", "reader",
-                                                            "table_name").collect()
-    schemas = _registered_columns(registry_df)
+    """One verdict per table file against its table's latest registered schema.
 
-    def one(r):
-        try:
-            read = read_landed(spark, r.location, r.reader)
-            fields = read.data.schema.fields
-            read.release()
-        except Exception:
-            return (r.file_id, r.table_name, None, None)
-        reg = schemas.get(r.table_name)
-        if reg is None:
-            return (r.file_id, r.table_name, True, "new")
-        names = [f.name for f in fields] != [n for n, _ in reg]
-        types = [f.dataType.simpleString() for f in fields] != [t for _, t in reg]
-        return (r.file_id, r.table_name, names, "changed" if names or types else "unchanged")
-
-    return spark.createDataFrame(_per_file(rows, one),
-                                 "file_id bigint, table_name string, names_differ boolean, verdict string")
+    The verdict is null for a Parquet file that cannot be read.
+    """
+    found = (read_csv_files(spark, manifest).unionByName(read_parquet_files(spark, manifest))
+             .unionByName(layouts.json_layouts(manifest.filter(F.col("reader") == "json")).drop("corrupt_count")))
+    names, types = F.col("column_names") != F.col("names"), F.col("column_types") != F.col("types")
+    known = F.col("names").isNotNull()
+    return (manifest.select("file_id", "table_name").join(found, "file_id")
+            .join(registered_layouts(registry_df), "table_name", "left").select(
+                "file_id", "table_name", F.when(F.col("column_names").isNotNull(), ~known | names).alias("names_differ"),
+                F.when(F.col("column_names").isNull(), None).when(~known, "new").when(names | types, "changed")
+                .otherwise("unchanged").alias("verdict")))
 
 
 def stamp_of(ts: datetime) -> int:

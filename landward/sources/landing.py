@@ -98,28 +98,3 @@ def read_landed(spark: SparkSession, location: str, reader: str,
     good = parsed.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
     bad = parsed.filter(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("record"))
     return LandedRead(good, bad, parsed)
-
-
-def csv_with_schema(spark: SparkSession, location: str, columns: list[tuple[str, str]]) -> DataFrame:
-    """Read a CSV file as text and convert each field to its registered type.
-
-    Returns the typed columns plus `_bad` (the field count differs, or a non-empty field
-    does not convert) and `_record` (the fields as read, or the whole line if their number
-    is wrong). Strings keep their text; array, map and struct columns are parsed from JSON text.
-    """
-    text_schema = StructType([StructField(n, StringType(), True) for n, _ in columns])
-    raw = (spark.read.options(**CSV_OPTIONS).option("columnNameOfCorruptRecord", CORRUPT).option("enforceSchema", True)
-           .schema(_with_corrupt(text_schema)).csv(location))
-    out, bad = [], F.col(CORRUPT).isNotNull()
-    for name, dtype in columns:
-        c = F.col("`" + name.replace("`", "``") + "`")
-        if dtype == "string":
-            typed = c
-        elif dtype.startswith(("array", "map", "struct")):
-            typed = F.when(F.try_parse_json(c).isNotNull(), F.from_json(c, dtype, {"mode": "PERMISSIVE"}))
-        else:
-            typed = F.expr(f"try_cast(`{name.replace('`', '``')}` AS {dtype})")
-        bad = bad | (c.isNotNull() & (F.length(c) > 0) & typed.isNull())
-        out.append(typed.alias(name))
-    fields = F.to_json(F.struct(*[F.col("`" + n.replace("`", "``") + "`") for n, _ in columns]))
-    return raw.select(*out, bad.alias("_bad"), F.coalesce(F.col(CORRUPT), fields).alias("_record"))

@@ -55,8 +55,8 @@ def test_csv_rows_with_json_text_are_kept(spark, scratch):
     columns = spark.createDataFrame(registry("Tags", types), landing.registry.REGISTRY_SCHEMA)
     row = landing.read_csv_with_registry(spark, files, columns, f"{scratch}/bad").first()
     assert (row.row_count, row.bad_rows) == (4, 1)
-    bad = spark.read.parquet(f"{scratch}/bad/0").first()
-    assert bad.line == 3 and bad.record == "03,{},z,extra"
+    bad = spark.read.parquet(f"{scratch}/bad").first()
+    assert bad.line == 4 and bad.record == "03,{},z,extra"
     store = LakeStore(spark, f"{scratch}/lake")
     load = landing.ingest_batch(spark, store, files, KEY, TWEAK).first()
     assert (load.status, load.row_count) == ("loaded", 3)
