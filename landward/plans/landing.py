@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from landward.functions.patterns import RATE_KINDS
 from landward.operators import policy as pol
@@ -22,7 +23,7 @@ from landward.operators.masking import fit_formats, mask_columns
 from landward.operators.matches import match_counts
 from landward.plans.ingest import SUMMARY_SCHEMA, LoadResult, UnreadableFile, ingest
 from landward.session import load_stamp, load_user, read_table, work_root
-from landward.sinks.store import AUDIT_ZONE, CONTROL_SCHEMAS, LakeStore, write_audited
+from landward.sinks.store import AUDIT_ZONE, CONTROL_SCHEMAS, ZONES, LakeStore, write_audited
 from landward.sources import documents, layouts
 from landward.sources.landing import classify, list_folder
 
@@ -333,6 +334,67 @@ def release_reviewed(spark: SparkSession, store: LakeStore, loads: DataFrame, ke
     return spark.createDataFrame(_per_file(waiting, one), "table_name string, stamp bigint, new_route string")
 
 
+def quality_history(profiles: DataFrame) -> DataFrame:
+    """Each load's columns against the table's load before it, from the profile history.
+
+    One row per load and column of either. `change` is first_load, vanished, added, emptied
+    (no value any more), filled (the reverse) or kept. A missing rate is null for a load that
+    lacks the column or has no rows.
+    """
+    rate = F.when(F.col("number_of_rows") > 0, F.col("percent_missing"))
+    columns = profiles.select("table_name", F.col("update_time_stamp").alias("stamp"), "column_name",
+                              rate.alias("missing_rate"), F.lit(True).alias("present"),
+                              ((F.col("number_of_rows") > 0) & (F.col("percent_missing") < 1)).alias("has_values"))
+    order = Window.partitionBy("table_name").orderBy("stamp")  # one row per load
+    loads = (profiles.groupBy("table_name", F.col("update_time_stamp").alias("stamp"))
+             .agg(F.max("number_of_rows").alias("row_count"))
+             .withColumns({"previous_stamp": F.lag("stamp").over(order), "previous_rows": F.lag("row_count").over(order)}))
+    now = loads.join(columns, ["table_name", "stamp"]).select("table_name", "stamp", "column_name", F.struct(
+        "missing_rate", "present", "has_values").alias("now"))
+    before = loads.join(columns.withColumnRenamed("stamp", "previous_stamp"), ["table_name", "previous_stamp"]).select(
+        "table_name", "stamp", "column_name", F.struct("missing_rate", "present", "has_values").alias("before"))
+    change = (F.when(F.col("previous_stamp").isNull(), "first_load").when(F.col("now").isNull(), "vanished")
+              .when(F.col("before").isNull(), "added")
+              .when(F.col("before.has_values") & ~F.col("now.has_values"), "emptied")
+              .when(F.col("now.has_values") & ~F.col("before.has_values"), "filled").otherwise("kept"))
+    return now.join(before, ["table_name", "stamp", "column_name"], "full").join(loads, ["table_name", "stamp"]).select(
+        "table_name", "stamp", "column_name", "previous_stamp", "row_count", "previous_rows",
+        F.col("now.missing_rate").alias("missing_rate"), F.col("before.missing_rate").alias("previous_missing_rate"),
+        change.alias("change"))
+
+
+def reconcile(spark: SparkSession, store: LakeStore, manifest: DataFrame, loads: DataFrame) -> DataFrame:
+    """Whether every record of each landed table file is in quarantine or in the archive, and in its zone.
+
+    loads: the result of `ingest_batch`, which only says what failed and where each load was
+    routed; all counts come from the stored data. state is failed, replaced (by a later load of
+    the same table and stamp), balanced or lost.
+    """
+    landed = (read_csv_files(spark, manifest).select("file_id", F.col("row_count").alias("landed"))
+              .unionByName(read_parquet_files(spark, manifest).select("file_id", F.col("row_count").alias("landed")))
+              .unionByName(read_json_files(spark, manifest).select(
+                  "file_id", (F.col("row_count") + F.col("corrupt_count")).alias("landed"))))
+    load = ["table_name", "stamp"]
+    archived = store.stored_rows("archive").select(*load, F.col("rows").alias("archived"))
+    zones = None
+    for zone in ZONES:
+        rows = store.stored_rows(zone).select(*load, F.lit(zone).alias("route"), F.col("rows").alias("zoned"))
+        zones = rows if zones is None else zones.unionByName(rows)
+    set_aside = store.quarantined().groupBy(*load, "path").agg(F.count("*").alias("set_aside"))
+    files = manifest.select("file_id", "path", "modification_time")
+    last = Window.partitionBy(*load).orderBy(F.desc("loaded"), F.desc("modification_time"), F.desc("file_id"))
+    found = (loads.select("file_id", *load, "route", (F.col("status") == "loaded").alias("loaded")).join(files, "file_id")
+             .withColumn("kept", F.row_number().over(last) == 1).join(landed, "file_id", "left")
+             .join(archived, load, "left").join(zones, [*load, "route"], "left").join(set_aside, [*load, "path"], "left"))
+    count = {c: F.when(F.col("loaded") & F.col("kept"), F.coalesce(c, F.lit(0))) for c in ("set_aside", "archived", "zoned")}
+    whole = (F.col("landed") == count["set_aside"] + count["archived"]) & (count["zoned"] == count["archived"])
+    state = (F.when(~F.col("loaded"), "failed").when(~F.col("kept"), "replaced").when(whole, "balanced").otherwise("lost"))
+    return found.select(
+        "file_id", *load, F.when(F.col("loaded"), F.col("landed")).alias("landed_records"),
+        count["set_aside"].alias("quarantined_records"), count["archived"].alias("archived_rows"),
+        count["zoned"].alias("zone_rows"), state.alias("state"))
+
+
 # Reference SQL (DuckDB dialect) for the manifest, over a view named landed_files.
 CLASSIFY_LANDING_MANIFEST_SQL = """
 WITH f AS (SELECT file_id, path, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM landed_files),

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from landward.operators.policy import POLICY_SCHEMA
 from landward.operators.registry import REGISTRY_SCHEMA
+from landward.sources.layouts import source_file
 
 PROFILE_SCHEMA = ("table_name string, column_name string, data_type string, number_of_rows bigint, "
                   "number_of_unique_values bigint, percent_missing double, minimum_value string, "
@@ -132,6 +133,24 @@ class LakeStore:
     def read_zone(self, zone: str, table: str, stamp: int) -> DataFrame:
         return self.spark.read.parquet(self.zone_path(zone, table, stamp))
 
+    def _loads(self, zone: str, schema: str) -> DataFrame:
+        """Rows under all loads of a zone, archive or quarantine, with table_name and stamp, by one scan."""
+        path = f"{self.root}/{zone}"
+        if not self.exists(path):
+            return self.spark.createDataFrame([], f"{schema}, table_name string, stamp bigint")
+        rows = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+        place = rf"/{zone}/([^/]+)/([0-9]+)/[^/]+$"
+        return rows.select("*", F.regexp_extract(source_file(), place, 1).alias("table_name"),
+                           F.regexp_extract(source_file(), place, 2).cast("bigint").alias("stamp"))
+
+    def stored_rows(self, zone: str) -> DataFrame:
+        """(table_name, stamp, rows) of all loads in a zone or the archive that hold rows."""
+        return self._loads(zone, "no_column int").groupBy("table_name", "stamp").agg(F.count("*").alias("rows"))
+
+    def quarantined(self) -> DataFrame:
+        """All malformed records: record, path, table_name and stamp."""
+        return self._loads("quarantine", "record string, path string")
+
     def exists(self, path: str) -> bool:
         return _exists(self.spark, path)
 

@@ -28,6 +28,11 @@ def _uri(path: Column) -> Column:
     return F.regexp_replace(path, "^file:/+", "file:/")
 
 
+def source_file() -> Column:
+    """The path of the file that a row was read from, as it is named in its folder."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def text_lines(files: DataFrame) -> DataFrame:
     """Every line of all files: the files' columns, value, and its place (block, at), which orders a file's lines."""
     spark = files.sparkSession
@@ -35,7 +40,7 @@ def text_lines(files: DataFrame) -> DataFrame:
     if not paths:
         return files.selectExpr("*", "'' value", "0L block", "0L at").limit(0)
     lines = spark.read.text([re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths]).select(
-        "value", _uri(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))).alias("uri"),
+        "value", _uri(source_file()).alias("uri"),
         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
     default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration()).toString()
     whole = F.when(F.col("location").rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), F.col("location")).otherwise(

@@ -82,6 +82,10 @@ def test_batch_masks_scans_and_releases(spark, scratch):
     assert found["People"].masked_columns == ["born", "name"]
     zone = store.read_zone("masked", "People", found["People"].stamp).collect()
     assert not {r.born for r in zone} & {p["born"] for p in people} and not {r.name for r in zone} & {p["name"] for p in people}
+    states = {r.table_name: r for r in landing.reconcile(spark, store, files, loads).collect()}
+    assert {t: (r.state, r.landed_records, r.quarantined_records, r.archived_rows, r.zone_rows) for t, r in states.items()} == {
+        "People": ("balanced", 9, 0, 9, 9), "Broken": ("failed", None, None, None, None), "New": ("balanced", 1, 0, 1, 1),
+        "Empty": ("balanced", 1, 1, 0, 0)}
     # The load left the addresses readable; flagging them later does not hide that.
     later = [(*r[:-1], 2701010000) for r in policy_rows("People", flags | {"note": True})]
     store.write_control("pii_policy", spark.createDataFrame(later + [
@@ -96,6 +100,22 @@ def test_batch_masks_scans_and_releases(spark, scratch):
     assert store.read_zone("review", "New", stamp).count() == 0
 
 
+def test_quality_history_names_each_change(spark):
+    # Made-up profiles: (table, stamp, column, rows, share missing).
+    rows = [("T", 1, "a", 10, 0.5), ("T", 1, "b", 10, 0.0), ("T", 1, "c", 10, 1.0), ("T", 1, "d", 10, 0.0),
+            ("T", 2, "a", 4, 0.25), ("T", 2, "b", 4, 1.0), ("T", 2, "c", 4, 0.0), ("T", 2, "e", 4, 0.0),
+            ("T", 3, "a", 0, None), ("t", 2, "a", 1, 0.0)]
+    profiles = spark.createDataFrame(rows, "table_name string, update_time_stamp bigint, column_name string, "
+                                           "number_of_rows bigint, percent_missing double")
+    found = {(r.table_name, r.stamp, r.column_name): r for r in landing.quality_history(profiles).collect()}
+    assert {key: r.change for key, r in found.items()} == {
+        **{("T", 1, c): "first_load" for c in "abcd"}, ("t", 2, "a"): "first_load",
+        ("T", 2, "a"): "kept", ("T", 2, "b"): "emptied", ("T", 2, "c"): "filled", ("T", 2, "d"): "vanished", ("T", 2, "e"): "added",
+        ("T", 3, "a"): "emptied", ("T", 3, "b"): "vanished", ("T", 3, "c"): "vanished", ("T", 3, "e"): "vanished"}
+    assert tuple(found["T", 2, "d"])[3:8] == (1, 4, 10, None, 0.0)
+    assert tuple(found["T", 3, "a"])[3:8] == (2, 0, 4, None, 0.25)
+
+
 def test_formats_hold_every_value(spark):
     df = spark.createDataFrame([("1/2/90", "12", "é", None), (None, "3", "b", None)], "d string, n string, e string, z string")
     fitted = masking.fit_formats(df, {"d": "all", "n": "numeric", "e": "nonsense", "z": "default"})
