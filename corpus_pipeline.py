@@ -8,12 +8,16 @@ Parquet and read again as the docs of the next. All but the last return the colu
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landward.llm import decontamination, packing, personal_data, quality, simhash
 from landward.llm.queries import vocabulary
-from landward.llm.staging import stage
+from landward.llm.staging import number_rows, stage
 from landward.session import read_table
 
+#: Numbers the rows of a stage's input: a doc_id may be null or stand in several rows.
+ROW = "row_number"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -22,16 +26,20 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near copies."""
-    found = simhash.near_duplicates(docs, width=3, radius=3)
-    first = found.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One row of each group of near copies: that with the smallest doc_id, or any if none has one."""
+    rows = number_rows(docs, ROW)
+    # Sorts by doc_id with nulls last; the row number tells apart rows that share one.
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    found = simhash.near_duplicates(rows.select(place.alias("place"), "text"), width=3, radius=3, key="place")
+    first = found.filter(F.col(f"place.{ROW}") == F.col(f"component_id.{ROW}")).select(f"place.{ROW}")
+    return rows.join(first, ROW, "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no ten words in a row of a benchmark item, nor a shorter item whole."""
-    found = decontamination.contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(found.filter("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    rows = number_rows(docs, ROW)
+    found = decontamination.contamination(rows, read_table(spark, data_dir, "benchmark"), key=ROW)
+    return rows.join(found.filter("n_hit > 0").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

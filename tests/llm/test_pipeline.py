@@ -40,3 +40,21 @@ def test_stages_take_out_what_they_should(spark, scratch):
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in packed} == set(left[3])
     assert max(np.bincount([r.sequence_id for r in packed if r.sequence_id < 100] or [0])) >= 1
+
+
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_themselves(spark, scratch):
+    rng = random.Random(2)
+    clean = [" ".join(rng.choices(["tree", "river", "stone", "wind", "field", "light", "bird", "road"], k=150)) for _ in range(6)]
+    item = " ".join(rng.choices(["alpha", "beta", "gamma", "delta"], k=15))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
+
+    def left(step, rows):
+        docs = stage(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), "test")
+        return sorted(((r.doc_id, r.text) for r in step(spark, docs, scratch).collect()), key=str)
+
+    unique = [(None, clean[0]), (None, clean[1]), (7, clean[2]), (7, clean[3])]
+    copies = [(8, clean[4]), (8, clean[4]), (9, clean[4]), (None, clean[4]), (None, clean[5]), (None, clean[5])]
+    assert left(corpus_pipeline.drop_near_copies, unique + copies) == sorted(
+        [*unique, (8, clean[4]), (None, clean[5])], key=str)
+    hit = [(None, clean[4] + " " + item), (7, clean[5] + " " + item)]
+    assert left(corpus_pipeline.drop_contaminated, unique + hit) == sorted(unique, key=str)
