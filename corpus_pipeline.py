@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landward.llm import decontamination, packing, personal_data, quality, simhash
-from landward.llm.queries import vocabulary
+from landward.llm.queries import control_strings, vocabulary
 from landward.llm.staging import number_rows, stage
 from landward.session import read_table
 
@@ -49,7 +49,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The pieces of all documents with their token ids and places in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=2048)
+    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=2048,
+                                  control=control_strings("byte_bpe_50k.json"))
 
 
 STAGES = [

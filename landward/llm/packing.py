@@ -28,10 +28,10 @@ PIECES = T.StructType([
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """A byte-level tokenizer from the content of a rank file. Control strings are plain text."""
+def encoder(ranks: bytes, control: tuple[tuple[str, int], ...] = ()) -> tiktoken.Encoding:
+    """A byte-level tokenizer from the content of a rank file and the control strings with their ids."""
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(control))
 
 
 class SumOfSquares:
@@ -104,10 +104,11 @@ class Packer:
 
 
 def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0,
-                   key: str = "doc_id", text: str = "text") -> DataFrame:
+                   key: str = "doc_id", text: str = "text", control: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of a document: its place in a sequence and its token ids.
 
     Every document becomes its tokens and `end_id`; one without text is `end_id` alone.
+    A string of `control` inside a text becomes its one id.
     Only documents longer than `capacity` are cut. Each task packs what it reads, so
     nothing is shuffled, and leaves a few sequences partly filled; a task without rows
     yields none. `ids` holds
@@ -123,14 +124,16 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
                                           names=PIECES.names)
 
+    strings = tuple(sorted((control or {}).items()))
+
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = encoder(ranks)
+        tokens = encoder(ranks, strings)
         packer = Packer(capacity, TaskContext.get().partitionId() << 40)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part, full = batch.slice(at, ROWS), []
                 for doc, body in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.array([*tokens.encode_ordinary(body or ""), end_id], "<u4")
+                    ids = np.array([*tokens.encode(body or "", allowed_special="all"), end_id], "<u4")
                     for number, (start, length) in enumerate(cut(len(ids), capacity)):
                         full += packer.add((doc, number, start, ids[start:start + length].tobytes()), length)
                 yield table(full)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,14 @@ def vocabulary(name: str) -> bytes:
         return file.read()
 
 
+def control_strings(name: str) -> dict[str, int]:
+    """The strings that a tokenizer's JSON file adds to its vocabulary, with their ids."""
+    added = json.loads(vocabulary(name))["added_tokens"]
+    if any(token[rule] for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError(f"{name} adds strings that also depend on the text around them")
+    return {token["content"]: token["id"] for token in added}
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest doc_id among its near copies."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), width=3, radius=3)
@@ -39,7 +48,8 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document stands in training sequences of 2048 tokens."""
     ranks = vocabulary("byte_bpe_50k.tiktoken")
-    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), ranks, capacity=2048)
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), ranks, capacity=2048,
+                                    control=control_strings("byte_bpe_50k.json"))
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from landward.llm import chat, decontamination, licences, packing, pages, personal_data, quality, sharding
-from landward.llm.queries import vocabulary
+from landward.llm.queries import control_strings, vocabulary
 
 DOC = "doc_id long, text string"
 ODD = [(1, None), (2, ""), (3, " \n\t"), (4, "one"), (4, "one"), (None, "no key")]
@@ -40,9 +40,10 @@ def test_packing_keeps_every_token(spark):
     texts = [" ".join(rng.choices(["tree", "Haus", "été", "12", "<|endoftext|>", "\n\n", "東京"], k=rng.randrange(1, 900)))
              for _ in range(150)] + ["word " * 5000]
     docs = spark.createDataFrame([*enumerate(texts, 10), *ODD], DOC)
-    rows = packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=512).collect()
+    rows = packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=512,
+                                  control=control_strings("byte_bpe_50k.json")).collect()
     reader = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reader.encode_special_tokens = True
+    assert 50256 in reader.encode("a <|endoftext|> b").ids
     pieces = {}
     for row in sorted(rows, key=lambda r: r.piece):
         ids = np.frombuffer(row.ids, "<u4").tolist()
