@@ -2,13 +2,14 @@
 
 Plain identifiers are found in the text as it is. For disguised ones a text is normalised
 with a record of where each character comes from: look-alike letters and digits become
-ASCII, digits in words become digits, and "at" and "dot" in their usual disguises become
-the signs. The same detectors then read the normalised text, and what they find is mapped
+ASCII, "at" and "dot" in their usual disguises become the signs, and digits in words
+become digits. The same detectors then read the normalised text, and what they find is mapped
 back to the characters of the source.
 """
 
 from __future__ import annotations
 
+import pkgutil
 import re
 import unicodedata
 from bisect import bisect_right
@@ -84,20 +85,25 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
                "seven": "7", "eight": "8", "nine": "9"}
 _WORD = "|".join(DIGIT_WORDS)
 
-#: Seven or more digits in a row of which some are spelled out, after an optional "plus".
-_SPELLED = re.compile(rf"(?i)\b(?:plus[ -]+)?(?=[0-9 +-]*(?:{_WORD})\b)(?:(?:{_WORD}|[0-9])\b[ ,-]*){{6,}}(?:{_WORD}|[0-9])\b")
-_DIGIT_OR_PLUS = re.compile(rf"(?i)\b(?:{_WORD}|plus)\b|[0-9]")
-#: An address with its "at" in brackets, or with "at" and "dot" as words and a common ending.
-_DISGUISED = re.compile(
-    rf"(?i)(?<![{_LOCAL}])[{_LOCAL}]+(?:\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*[a-z0-9-]+"
-    r"(?:\s*(?:[\[({<]\s*(?:dot|\.)\s*[\])}>]|\sdot\s|\.)\s*[a-z0-9-]+)+"
-    r"|\s+at\s+(?!(?:an?|our|that|the|this|your)\s)[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)*?"
-    r"\s+dot\s+(?:com|edu|eu|gov|info|io|net|org|de|es|fr|uk|us)\b)")
-_AT = re.compile(r"(?i)\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*|\s+at\s+")
-_DOT = re.compile(r"(?i)\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+")
+#: A spelled digit or a number, and a run of them after an optional "plus".
+_NUMBER = rf"(?:\b(?:{_WORD})\b|(?<![0-9])[0-9]++)"
+_RUN = re.compile(rf"(?i)(?:\bplus\b[ -]*+)?{_NUMBER}(?:(?:\.|[ ,()-]*+){_NUMBER})*+")
+_PART = re.compile(rf"(?i)\b(?:{_WORD}|plus)\b|[0-9]++")
+#: "at" in brackets, and "dot" in brackets or as a word, between parts of an address.
+_AT = re.compile(rf"(?i)(?<=[{_LOCAL}])\s*+[\[({{<]\s*+(?:at|@)\s*+[\])}}>]\s*+(?=[a-z0-9-])")
+_DOT_FORM = r"(?:\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*+|\s++dot\s++)"
+_DOT = re.compile(rf"(?i)(?<=[a-z0-9-]){_DOT_FORM}(?=[a-z0-9-])")
+#: "at" as a word before a host that is written with such a dot.
+_AT_WORD = re.compile(rf"(?i)(?<=[{_LOCAL}])(\s++at\s++)(?!(?:an?|our|that|the|this|your)\s)"
+                      rf"([a-z0-9-]++(?:(?:{_DOT_FORM}|\.)[a-z0-9-]++)*+)")
+_ENDING = re.compile(rf"(?i){_DOT_FORM}([a-z0-9-]++)")
+#: All endings of host names, as IANA lists them.
+ENDINGS = frozenset(line.lower() for line in pkgutil.get_data(__package__, "top_level_domains.txt").decode().split("\n")
+                    if line and not line.startswith("#"))
 #: What any disguise of an address or a spelled number needs.
-_HINT = re.compile(r"(?i)[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]|\sdot\s|"
-                   rf"\b(?:{_WORD})[ ,-]+(?:{_WORD}|[0-9])[ ,-]+(?:{_WORD}|[0-9])\b")
+_HINT = re.compile(r"(?i)[\[({<]\s*+(?:at|@|dot|\.)\s*+[\])}>]|\sdot\s|"
+                   rf"\bplus[ -]++(?:{_WORD}|[0-9])|[0-9](?:\.|[ ,()-]++)(?:{_WORD})\b|"
+                   rf"\b(?:{_WORD})(?:\.|[ ,()-]++)(?:(?:{_WORD})\b|[0-9])")
 _FOREIGN = re.compile("[^\x00-\u024F\u2000-\u206F]")
 
 
@@ -130,29 +136,38 @@ def _ascii(char: str) -> str:
     return str(unicodedata.digit(char)) if char.isdigit() else char
 
 
+def _spoken_numbers(text: str) -> list[tuple[int, int, str]]:
+    """Changes that turn spelled digits next to other digits, and "plus" before them, into signs.
+
+    Each digit keeps the place of its own word. Spaces, commas and hyphens beside a word are left out.
+    """
+    changes = []
+    for run in _RUN.finditer(text):
+        parts = list(_PART.finditer(text, *run.span()))
+        if len(parts) == 1:
+            continue
+        spelled = [not part[0][0].isdigit() for part in parts]
+        for n, part in enumerate(parts):
+            if spelled[n]:
+                changes.append((*part.span(), DIGIT_WORDS.get(part[0].lower(), "+")))
+            if n + 1 < len(parts) and (spelled[n] or spelled[n + 1]):
+                start, end = part.end(), parts[n + 1].start()
+                if start < end and not text[start:end].strip(" ,-"):
+                    changes.append((start, end, ""))
+    return changes
+
+
 def normalise(text: str) -> Tape:
-    """The text with disguises undone: letters first, then digit words, then at and dot."""
+    """The text with disguises undone: letters first, then at and dot, then spelled digits."""
     tape = Tape(text)
     tape = tape.replace([(n, n + 1, new) for n, char in enumerate(text) if not char.isascii()
                          for new in [_ascii(char)] if new != char])
-    changes = []
-    for match in _SPELLED.finditer(tape.text):
-        parts = list(_DIGIT_OR_PLUS.finditer(tape.text, *match.span()))
-        said = "".join(DIGIT_WORDS.get(p[0].lower(), "+" if p[0].lower() == "plus" else p[0]) for p in parts)
-        # Each digit keeps the place of its own word; what stands between is left out.
-        for n, (part, digit) in enumerate(zip(parts, said, strict=True)):
-            end = parts[n + 1].start() if n + 1 < len(parts) else part.end()
-            changes.append((part.start(), part.end(), digit))
-            if end > part.end():
-                changes.append((part.end(), end, ""))
-    tape = tape.replace(changes)
-    changes = []
-    for match in _DISGUISED.finditer(tape.text):
-        at = _AT.search(tape.text, *match.span())
-        dots = list(_DOT.finditer(tape.text, at.end(), match.end())) if at else []
-        if at:
-            changes += [(at.start(), at.end(), "@"), *((dot.start(), dot.end(), ".") for dot in dots)]
-    return tape.replace(changes)
+    signs = [(*match.span(), "@") for match in _AT.finditer(tape.text)]
+    signs += [(*match.span(1), "@") for match in _AT_WORD.finditer(tape.text)
+              if any(ending.lower() in ENDINGS for ending in _ENDING.findall(match[2]))]
+    signs += [(*match.span(), ".") for match in _DOT.finditer(tape.text)]
+    tape = tape.replace(sorted(signs))
+    return tape.replace(_spoken_numbers(tape.text))
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:

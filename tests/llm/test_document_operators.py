@@ -207,8 +207,27 @@ def test_personal_data_in_plain_and_in_disguise(spark):
     assert clean[10].startswith("é Write to [email], or [email]. Server [ip], not 10.0.0.256") and clean[1] is None
 
 
+@pytest.mark.parametrize("text, kind", [
+    # All identifiers are made up.
+    ("+1 555 867 five three oh nine", "phone"), ("plus one 555 867 5309", "phone"), ("plus 1 (555) 867-5309", "phone"),
+    ("4111 1111 1111 one one one one", "card"), ("jane@mail[dot]com", "email"), ("jane@mail dot com", "email"),
+    ("jane[at]mail.com", "email"), ("jane dot doe (at) mail (dot) com", "email"), ("192[.]168[.]0[.]1", "ip"),
+    ("192 dot 168 dot 0 dot 1", "ip"), ("one nine two dot one six eight dot zero dot one", "ip"),
+    *((f"jane at mail dot {ending}", "email") for ending in ("it", "nl", "ca", "ch", "pl", "jp", "co", "com", "museum"))])
+def test_disguises_of_every_part(text, kind):
+    assert personal_data.disguised_spans(text, personal_data.plain_spans(text)) == [(0, len(text), kind)]
+    around = f"So: {text}; and one more."
+    assert personal_data.disguised_spans(around, personal_data.plain_spans(around)) == [(4, 4 + len(text), kind)]
+
+
+@pytest.mark.parametrize("text", ["Meet us at the dot com party", "one or two of 3, four polka dot dresses", "look at one dot"])
+def test_plain_prose_is_no_disguise(text):
+    assert personal_data.disguised_spans(text, []) == []
+
+
 @pytest.mark.parametrize("text", ["a" * 200_000 + "@", "1" * 200_000, "1 " * 100_000, "+1" + "." * 200_000, "one " * 50_000,
-                                  "(at)" * 50_000, "é" * 200_000, "a at " * 50_000])
+                                  "(at)" * 50_000, "é" * 200_000, "a at " * 50_000, "a dot " * 50_000, "a dot b" + " " * 200_000,
+                                  "1, one" + " " * 200_000 + "plus " * 50_000, "a at b" + " dot b" * 50_000])
 def test_hostile_texts_take_linear_time(text):
     plain = personal_data.plain_spans(text)
     assert personal_data.disguised_spans(text, plain) == []
