@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: The folder of full licence texts, one file each, named for the licence; a new version gets a new folder.
+TEXTS = "licence_texts/2027.1"
+#: Where the terms of a licence end and its advice on how to apply them begins, which copies may leave out.
+END = "END OF TERMS AND CONDITIONS"
+
+_GNU = ("This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General "
+        "Public License as published by the Free Software Foundation{} either version {} of the License, or (at your "
+        "option) any later version.")
 #: Short licence texts and notices: (licence identifier, text).
 NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\");"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    *((f"{name}-{version}", _GNU.format("", kind, ";", number)) for name, kind, version, number in (
+        ("GPL", "", "2.0", "2"), ("GPL", "", "3.0", "3"), ("LGPL", "Lesser ", "2.1", "2.1"), ("LGPL", "Lesser ", "3.0", "3"),
+        ("AGPL", "Affero ", "3.0", "3"))),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -41,7 +66,24 @@ SAME = [
     ("copyright holders", "copyright owners"), ("favour", "favor"), ("wilful", "willful"), ("https", "http"),
     ("per cent", "percent"), ("and or", "or"),
 ]
-_COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*+(?:©|copyright\b[^\p{L}\p{N}\n]*+(?:c\)|[0-9©])|c\)|all rights reserved).*$"
+#: A line that names who holds the copyright, also as a form to fill in. "c)" may begin a clause instead.
+_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n©]*+(?:©|copyright\b[^\p{L}\p{N}\n]*+(?:c\)|[0-9©]|yyyy|year\b|.{1,60}[<@])|"
+                   r"c\)(?=.*[0-9]{4}|.{0,40}$)|all rights reserved).*$")
+#: Where licences name their owner or product, in canonical form: (text with a name, text without).
+NAMED = [
+    (r"\bneither the names? .{1,200}? (?:nor|or) the names of .{1,60}? may be used", "neither name may be used"),
+    (r"\bsoftware is provided by .{1,120}? as is", "software is provided as is"),
+    (r"\bin no event shall .{1,160}? be liable", "in no event shall they be liable"),
+    (r"\bas is and .{1,80}? disclaims? all", "as is and they disclaim all"),
+    (r"^.{1,80}? is free software you can", "this is free software you can"),
+]
+_NAMES = (r"mit|expat|isc|zlib|apache|boost software|mozilla public|sil open font|blue oak model|creative commons legal code|"
+          r"(?:(?:the|new|modified|revised|simplified|original) )*bsd(?: [0-9] clause)?|[0-9] clause bsd|bsd zero clause|"
+          r"gnu (?:(?:lesser|library|affero) )?general public|gnu free documentation|software")
+#: The title of a licence, with its version, date and address, at the start of a canonical text.
+TITLE = (rf"^(?:(?:the )?(?:(?:{_NAMES}) )?license(?: agreement)?(?: (?:mit|isc|bsd|expat|x11)(?: license)?)?"
+         r"(?: v [0-9]+(?: [0-9]+)?)?(?: (?:[0-9]{1,2} )?(?:january|february|march|april|may|june|july|august|september|"
+         r"october|november|december)(?: [0-9]{1,2})? [0-9]{4})?(?: http www apache org licenses)?(?: |$))+")
 
 
 def canonical(text: Column, lines: bool = False) -> Column:
@@ -60,13 +102,33 @@ def canonical(text: Column, lines: bool = False) -> Column:
 
 
 def digest(form: Column) -> Column:
-    """The digest under which a canonical text is looked up; null for one without words."""
-    return F.nullif(F.sha2(F.trim(form), 256), F.sha2(F.lit(""), 256))
+    """The digest under which a canonical text is looked up; null for one without words.
+
+    A title at its start and the names of owners don't count.
+    """
+    form = F.regexp_replace(F.trim(form), TITLE, "")
+    for named, instead in NAMED:
+        form = F.regexp_replace(form, named, instead)
+    return F.nullif(F.sha2(form, 256), F.sha2(F.lit(""), 256))
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """(licence identifier, text) of all full texts, also without what follows their terms."""
+    found = []
+    for file in files(__package__).joinpath(TEXTS).iterdir():
+        licence, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(END)
+        found += [(licence, part) for part in dict.fromkeys([text, terms + end, terms])]
+    return found
 
 
 def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """(digest, licence) for each known text; of equal texts the first licence by name stands."""
-    rows = spark.createDataFrame(NOTICES if texts is None else texts, "licence string, text string")
+    if texts is None:
+        full = full_texts()
+        marks = [(licence, f"SPDX-License-Identifier: {licence}") for licence in {name for name, _ in NOTICES + full}]
+        texts = NOTICES + marks + full
+    rows = spark.createDataFrame(texts, "licence string, text string")
     return (rows.select(digest(canonical(F.col("text"))).alias("digest"), "licence").filter("digest is not null")
             .groupBy("digest").agg(F.min("licence").alias("licence")))
 
@@ -75,12 +137,17 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     """(key, text_licence, notices) for every document.
 
     text_licence names the licence whose text the whole document is, and is null for others.
-    `notices` lists, sorted and each once, the licences that whole lines of it state. Null
+    `notices` lists, sorted and each once, the licences that whole lines or paragraphs of it state. Null
     and empty texts have none. Rows that share a key share what is found in any of them.
     """
     body = F.col(f"`{text}`")
-    parts = F.transform(F.split(canonical(body, lines=True), "\n"), digest)
-    whole = F.array(F.struct(digest(canonical(body)).alias("digest"), F.lit(True).alias("whole")))
+    lines = canonical(body, lines=True)
+    # Only a paragraph of several lines that speaks of a license can state more than its lines do.
+    blocks = F.filter(F.split(lines, r"\n *\n[ \n]*"), lambda p: p.contains("license") & p.contains("\n"))
+    text_digest = digest(canonical(body))
+    blocks = F.array_except(F.transform(blocks, lambda p: digest(canonical(p))), F.array(text_digest))
+    parts = F.concat(F.transform(F.split(lines, "\n"), digest), blocks)
+    whole = F.array(F.struct(text_digest.alias("digest"), F.lit(True).alias("whole")))
     units = F.concat(whole, F.transform(F.array_distinct(parts), lambda d: F.struct(
         d.alias("digest"), F.lit(False).alias("whole"))))
     found = (docs.select(F.col(f"`{key}`").alias("key"), F.explode(units).alias("unit"))

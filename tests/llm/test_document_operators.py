@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,32 @@ def test_licences_in_any_dress(spark):
     assert found[13] == ("MIT", ["MIT"]) and found[1] == found[2] == found[None] == (None, [])
 
 
+def test_licence_files_and_headers(spark):
+    folder = os.path.join(os.path.dirname(__file__), "licence_files")
+    files = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name), encoding="utf-8") as file:
+            files[name.removesuffix(".txt")] = file.read()
+    texts = [(name, text) for name, text in files.items()]
+    texts += [(name, text.split("\n", 1)[1]) for name, text in files.items() if name != "Apache-2.0"]
+    full = dict(reversed(licences.full_texts()))
+    for name in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "Apache-2.0"):  # with other line breaks
+        paragraphs = re.split(r"\n\s*\n", full[name])
+        texts.append((name, "\n\n".join(p if re.search(r"(?m)^\s*Copyright", p) else textwrap.fill(" ".join(p.split()), 100)
+                                        for p in paragraphs)))
+    headers = {
+        "Apache-2.0": '# Copyright 2020 A. Person\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n'
+                      "# you may not use this file except in compliance with the License.\n\nimport os",
+        "GPL-3.0": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU "
+                   "General Public License as published by\n * the Free Software Foundation, either version 3 of the License, "
+                   "or\n * (at your option) any later version.\n *\n * More.",
+        "MIT": "// SPDX-License-Identifier: MIT\nint main() {}"}
+    rows = [*enumerate(text for _, text in texts), *enumerate(headers.values(), 100)]
+    found = {r.doc_id: r for r in licences.scan_licences(spark.createDataFrame(rows, DOC), licences.known_licences(spark)).collect()}
+    assert [found[n].text_licence for n in range(len(texts))] == [name for name, _ in texts]
+    assert [(found[n].text_licence, found[n].notices) for n in range(100, 103)] == [(None, [name]) for name in headers]
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     rng = random.Random(6)
     texts = [(n, "x" * rng.randrange(1, 4000) + str(n // 3)) for n in range(10, 3010)] + [(n + 5000, "copy") for n in range(500)]
