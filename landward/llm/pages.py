@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 
 import numpy as np
@@ -19,11 +19,18 @@ from landward.llm.textmap import map_texts
 HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas".split())
 #: Elements that frame the main text.
 FRAME = frozenset("nav header footer aside form button select textarea dialog menu".split())
-#: Words in a class, id or role that mark an element as something beside the main text.
+#: A whole class, id or role that marks an element as something beside the main text.
 BESIDE = re.compile(
-    r"(?i)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"(?:(?:site|page|main|top|global|post|user|reader|cookie)[-_])?"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-bar|nav|navbar|navigation|menu|breadcrumbs?|"
     r"header|masthead|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|social|related|"
-    r"comments?|disqus|complementary|contentinfo|search)(?![a-z])")
+    r"comments?|commentlist|respond|disqus|complementary|contentinfo|search)"
+    r"(?:[-_](?:area|author|banner|bar|block|body|box|buttons?|container|content|form|inner|items?|links?|list|meta|"
+    r"notice|posts?|section|text|thread|widget|wrapper|[0-9]+))*")
+#: Marks of lists whose entries may be articles of their own.
+LISTS = re.compile(r"comment|respond|disqus|related")
+#: Words by which a mark counts as standing outside the main text before any page is seen.
+PRIOR = 1000
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -41,17 +48,29 @@ class Token:
     tag: str  # the element's name, with a slash if it ends there; empty for text
     text: str
     shown: bool
+    marks: frozenset[str] = frozenset()  # what the elements around it are marked as beside the main text
+    main: str = ""  # the element around it that names the main text, article before main
+
+
+#: Name, visibility and marks where no unwanted element is open.
+OPEN = ("", True, frozenset())
 
 
 def tokens(html: str) -> list[Token]:
     """The tags and texts of a page in order. Scripts and styles are skipped whole."""
-    found, at, beside = [], 0, []  # beside: elements open inside the outermost unwanted one
-    size = len(html)
+    found, at, size = [], 0, len(html)
+    beside = []  # (name, shown, marks) of the elements open from the outermost unwanted one on
+    named = {"article": 0, "main": 0}  # open elements that name the main text
+
+    def add(tag: str, text: str) -> None:
+        _, shown, marks = beside[-1] if beside else OPEN
+        found.append(Token(tag, text, shown, marks, "article" if named["article"] else "main" if named["main"] else ""))
+
     while at < size:
         match = _MARKUP.search(html, at)
         start = match.start() if match else size
         if start > at:
-            found.append(Token("", html[at:start], not beside))
+            add("", html[at:start])
         if not match:
             break
         at = max(match.end(), start + 1)
@@ -63,24 +82,31 @@ def tokens(html: str) -> list[Token]:
             at = end.end() if end else size
             continue
         if closes:
-            if name in beside:
-                del beside[len(beside) - 1 - beside[::-1].index(name):]
-            elif name in ("article", "main", "body"):
+            place = next((n for n in range(len(beside) - 1, -1, -1) if beside[n][0] == name), None) if beside else None
+            if place is not None:
+                del beside[place:]
+            elif name in named or name == "body":
                 beside.clear()
-        elif name in ("article", "main"):
-            beside.clear()  # an element before it was left open
-        elif name not in VOID and (beside or unwanted(name, match[3])):
-            beside.append(name)
-        found.append(Token("/" * closes + name, "", not beside))
+                if name in named:
+                    named[name] = max(0, named[name] - 1)
+        elif name not in VOID:
+            _, shown, around = beside[-1] if beside else OPEN
+            own = marks_of(name, match[3]) if match[3] else frozenset()
+            if name in named and not own and not any(map(LISTS.search, around)):
+                beside.clear()  # an element before it was left open
+                named[name] += 1
+            elif beside or own or name in HIDDEN or name in FRAME:
+                beside.append((name, shown and name not in HIDDEN and name not in FRAME, around | own))
+        add("/" * closes + name, "")
     return found
 
 
-def unwanted(name: str, attributes: str) -> bool:
-    """Whether an element frames the main text or is not shown."""
-    if name in HIDDEN or name in FRAME:
-        return True
-    return name not in ("html", "body") and any(
-        BESIDE.search(a or b or c) for a, b, c in _NAMED.findall(attributes))
+def marks_of(name: str, attributes: str) -> frozenset[str]:
+    """The classes, ids and roles that mark an element as something beside the main text."""
+    if name in ("html", "body"):
+        return frozenset()
+    words = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split()
+    return frozenset(word for word in words if BESIDE.fullmatch(word))
 
 
 def best_stretch(scores: np.ndarray) -> tuple[int, int]:
@@ -96,29 +122,42 @@ def best_stretch(scores: np.ndarray) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class TagWeights:
-    """What a tag costs: little if labelled pages have it inside their main text, much if not."""
+    """What a tag costs: little if labelled pages have it inside their main text, much if not.
+
+    Marks, with a dot before them, cost in the same way for each word inside the marked element.
+    """
 
     cost: dict[str, float]
     unseen: float = 1.0
 
+    def worth(self, token: Token) -> float:
+        """What each word of a text scores: 1, or down to -1 inside marked elements."""
+        if not token.shown:
+            return 0.0
+        return 1 - 2 * max((self.cost.get(f".{mark}", 1.0) for mark in token.marks), default=0.0)
+
     def score(self, token: Token) -> float:
         if token.tag:
             return -self.cost.get(token.tag.lstrip("/"), self.unseen)
-        return float(len(token.text.split())) if token.shown else 0.0
+        return self.worth(token) * len(token.text.split())
 
 
 def count_tags(html: str) -> Counter:
-    """How often each tag stands inside and outside the main element of a page that names one."""
-    counts, depth = Counter(), 0
-    page = tokens(html)
-    if not any(token.tag in ("article", "main") for token in page):
+    """How often each tag stands inside and outside the main element of a page that names one.
+
+    Words inside marked elements count for the mark, which has a dot before it.
+    """
+    counts, page = Counter(), tokens(html)
+    main = min((token.main for token in page if token.main), default=None)
+    if main is None:
         return counts
     for token in page:
         name = token.tag.lstrip("/")
-        if name in ("article", "main"):
-            depth = max(0, depth + (1 if token.tag == name else -1))
         if name:
-            counts[name, depth > 0 and name not in ("article", "main")] += 1
+            counts[name, token.main == main and name not in ("article", "main")] += 1
+        elif token.marks and token.shown:
+            for mark in token.marks:
+                counts[f".{mark}", token.main == main] += len(token.text.split())
     return counts
 
 
@@ -143,22 +182,28 @@ def fit_tag_weights(pages: DataFrame, html: str = "html") -> TagWeights:
                .filter(F.length("name") <= 20).groupBy("name").agg(
                    F.sum(F.when(F.col("inside"), F.col("uses")).otherwise(0)).alias("inside"), F.sum("uses").alias("uses"))
                .orderBy(F.desc("uses"), "name").limit(1000).collect())
-    return TagWeights({row.name: (row.uses - row.inside) / row.uses for row in counted})
+    prior = {row.name: PRIOR * row.name.startswith(".") for row in counted}
+    return TagWeights({row.name: (row.uses - row.inside + prior[row.name]) / (row.uses + prior[row.name])
+                       for row in counted if row.uses})
 
 
 def main_text(html: str, weights: TagWeights) -> str:
     """The main text of one page: blocks joined by spaces, white space made single.
 
-    Words outside frames score one each and tags their negative cost. Of the best stretch,
-    the text outside frames is returned.
+    Words outside frames score one each, less in elements marked as beside the main text, and
+    tags their negative cost. Of the best stretch, the text that scores is returned. Where
+    only marked elements hold text, the marks don't count.
     """
     page = tokens(html)
     start, end = best_stretch(np.array([weights.score(token) for token in page]))
+    if not any(token.shown and weights.worth(token) > 0 and token.text.strip() for token in page[start:end]):
+        page = [replace(token, marks=frozenset()) for token in page]
+        start, end = best_stretch(np.array([weights.score(token) for token in page]))
     parts = []
     for token in page[start:end]:
         if token.tag:
             parts.append("" if token.tag.lstrip("/") in INLINE else " ")
-        elif token.shown:
+        elif weights.worth(token) > 0:
             parts.append(unescape(token.text))
     return " ".join("".join(parts).split())
 

@@ -285,6 +285,29 @@ def test_main_text(spark):
     assert found == {1: expected, 2: expected, 3: "", 4: "", 5: "no markup at all", 6: "", 7: "open end"}
 
 
+STORY = "<h1>Big news</h1><p>A first long paragraph of the text.</p><p>And a second one.</p>"
+STORY_TEXT = "Big news A first long paragraph of the text. And a second one."
+READERS = ('<ol class="comment-list"><li><article class="comment-body"><p>A reader says a lot of words here, more than the '
+           'text itself has, again and again.</p></article></li><li><article><p>Another reader has even more to say about '
+           "it, and goes on and on for many words.</p></article></li></ol>")
+
+
+@pytest.mark.parametrize("html", [
+    f'<div class="content no-sidebar">{STORY}</div>', f'<div class="page has-comments">{STORY}{READERS}</div>',
+    f'<div id="related">{STORY}</div>', f'<article class="post">{STORY}</article>{READERS}',
+    f'<main><article>{STORY}<div class="ad">Buy this now</div></article>{READERS}</main>', f"<div>{STORY}</div>{READERS}"])
+def test_main_text_by_whole_classes(html):
+    assert pages.main_text(html, pages.TagWeights({"p": 0.0, "h1": 0.0})) == STORY_TEXT
+
+
+def test_marks_cost_what_labelled_pages_show(spark):
+    # On these pages a notice belongs to the text, and a banner doesn't.
+    row = '<div class="banner">{0}</div><article><p>{0}</p><div class="notice">{0}</div></article>'.format("word " * 900)
+    weights = pages.fit_tag_weights(spark.createDataFrame([(row,)] * 4, "html string"))
+    html = '<div class="banner">Not this</div><div><p>But this</p><div class="notice">and this too</div></div>'
+    assert pages.main_text(html, weights) == "But this and this too"
+
+
 def test_best_stretch():
     rng = np.random.default_rng(13)
     for _ in range(300):
