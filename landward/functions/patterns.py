@@ -40,12 +40,13 @@ EMAIL_PATTERN = r"[a-z0-9!#$%&'*+/=?^_`{|}~-]+@([a-z0-9]+\.)+([a-z0-9]+)"
 # leftmost match cannot begin, so the matches found are exactly those of the
 # pattern above:
 # - e-mail: a match starting inside a run of local-part characters would also match
-#   one character earlier, so only run starts (or the search start, \G) can begin it;
+#   one character earlier, so only run starts (or the search start, \G) can begin it; the
+#   host takes all the labels it finds and never gives one back, as nothing follows it;
 # - link: the same holds for the bare-host prefix [a-z0-9.\-]+ ... /;
 # - phone: a match starting inside a run of [^\s\w] without a leading digit would also
 #   match one character earlier.
 _EMAIL_LOCAL = r"[a-z0-9!#$%&'*+/=?^_`{|}~-]"
-EMAIL_SEARCH = r"(?:\G|(?<!" + _EMAIL_LOCAL + r"))" + EMAIL_PATTERN
+EMAIL_SEARCH = r"(?:\G|(?<!" + _EMAIL_LOCAL + r"))" + _EMAIL_LOCAL + r"+@[a-z0-9]++(?:\.[a-z0-9]++)++"
 # What follows a link's prefix is a run of units: characters, or groups in parentheses. The
 # verbatim pattern finds the last unit that may end a link by giving back what it took, which
 # takes exponential time and unbounded stack on hostile text. This form, changed for cost

@@ -98,6 +98,12 @@ def test_hostile_links_cost_little(spark):
     assert time.monotonic() - start < 10
 
 
+def test_long_addresses_are_found_whole(spark):
+    texts = ["x@" + "a." * 300_000 + "b", "x@" + "a" * 600_000, "a@b." * 150_000, "x" * 600_000 + "@a.b"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(P.extract("t", "email")).collect()]
+    assert [len(x) for x in found] == [1, 0, 75_000, 1] and found[0] == [texts[0]] and found[3] == [texts[3]]
+
+
 def test_matches_agree_with_duckdb(spark, sf_mid):
     """IP, e-mail and time lists match DuckDB's regex engine on the clinical notes."""
     path = f"{sf_mid}/patient_notes.parquet"
