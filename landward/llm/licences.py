@@ -78,12 +78,13 @@ NAMED = [
     (r"^.{1,80}? is free software you can", "this is free software you can"),
 ]
 _NAMES = (r"mit|expat|isc|zlib|apache|boost software|mozilla public|sil open font|blue oak model|creative commons legal code|"
-          r"(?:(?:the|new|modified|revised|simplified|original) )*bsd(?: [0-9] clause)?|[0-9] clause bsd|bsd zero clause|"
+          r"(?:(?:the|new|modified|revised|simplified|original) )*+bsd(?: [0-9] clause)?|[0-9] clause bsd|bsd zero clause|"
           r"gnu (?:(?:lesser|library|affero) )?general public|gnu free documentation|software")
-#: The title of a licence, with its version, date and address, at the start of a canonical text.
+#: The title of a licence, with its version, date and address, at the start of a canonical text. Repeats
+#: give nothing back, so that a text of any length takes no stack.
 TITLE = (rf"^(?:(?:the )?(?:(?:{_NAMES}) )?license(?: agreement)?(?: (?:mit|isc|bsd|expat|x11)(?: license)?)?"
          r"(?: v [0-9]+(?: [0-9]+)?)?(?: (?:[0-9]{1,2} )?(?:january|february|march|april|may|june|july|august|september|"
-         r"october|november|december)(?: [0-9]{1,2})? [0-9]{4})?(?: http www apache org licenses)?(?: |$))+")
+         r"october|november|december)(?: [0-9]{1,2})? [0-9]{4})?(?: http www apache org licenses)?(?: |$))++")
 
 
 def canonical(text: Column, lines: bool = False) -> Column:

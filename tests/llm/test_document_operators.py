@@ -84,6 +84,12 @@ def test_licences_in_any_dress(spark):
     assert found[13] == ("MIT", ["MIT"]) and found[1] == found[2] == found[None] == (None, [])
 
 
+def test_licence_words_without_end(spark):
+    texts = [(1, "license " * 80_000), (2, "the new " * 80_000 + "bsd license"), (3, "the new BSD license")]
+    rows = licences.scan_licences(spark.createDataFrame(texts, DOC), licences.known_licences(spark)).collect()
+    assert {(r.doc_id, r.text_licence) for r in rows} == {(1, None), (2, None), (3, None)}
+
+
 def test_licence_files_and_headers(spark):
     folder = os.path.join(os.path.dirname(__file__), "licence_files")
     files = {}
