@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landward.llm import (
-    chat, decontamination, licences, packing, pages, personal_data, quality, repeats, sharding, simhash,
+    chat, copies, decontamination, licences, packing, pages, personal_data, prefix_tree, quality, repeats, sharding, simhash,
 )
+from landward.llm.staging import stage
 from landward.session import read_table
 
 
@@ -116,3 +117,17 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that stand elsewhere too."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"), length=200)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, which of the documents with its text stays, and how many there are."""
+    return copies.mark_copies(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+
+def conversation_tree(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """The nodes of the tree of conversation beginnings, with a digest of the conversations that end at each."""
+    paths = stage(prefix_tree.conversation_paths(turns, ids), "paths")
+    ends = prefix_tree.end_digests(paths)
+    return prefix_tree.prefix_tree(paths).join(ends, "key", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
