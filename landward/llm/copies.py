@@ -13,7 +13,7 @@ CELL_BITS = 40
 #: very many texts have copies it fills up, and rows without any shuffle as well.
 PARTS = 2048
 #: A group with more than this share of all possible copies is joined without a shuffle.
-LARGE = 1e-4
+LARGE = 1e-3
 
 RESULTS = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -64,9 +64,10 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", keep:
     carried = [c for c in (docs.columns if keep is None else keep) if c.lower() not in RESULTS]
     body, own = F.col(f"`{text}`"), F.col(f"`{key}`")
     part, bits = _places(_cell(F.col("form")))
+    repeats = stage(repeat_filter(docs, body), "repeat-filter")
     rows = (docs.select(F.struct(*[F.col(f"`{c}`") for c in carried]).alias("row"), own.alias("key"),
                         F.coalesce(F.length(body), F.lit(0)).alias("length"), normal_form(body).alias("form"))
-            .withColumn("part", part).join(F.broadcast(repeat_filter(docs, body)), "part", "left"))
+            .withColumn("part", part).join(F.broadcast(repeats), "part", "left"))
     known = F.coalesce(_holds(F.col("bits"), bits[0]) & _holds(F.col("bits"), bits[1]) & _holds(F.col("bits"), bits[2]),
                        F.lit(False))
     digest = F.sha2("form", 256).alias("digest")
