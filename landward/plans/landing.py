@@ -327,7 +327,9 @@ def release_reviewed(spark: SparkSession, store: LakeStore, loads: DataFrame, ke
                 types = {x.column_name: x.encryption_type for x in flagged}
                 # An older load may lack a column that was flagged later.
                 fitted = fit_formats(data, {c: t for c, t in types.items() if c in data.columns})
-                data = mask_columns(data, {c: fmt for c, (fmt, _) in fitted.items()}, key, tweak, as_text=False)
+                formats = {c: fmt for c, (fmt, _) in fitted.items()}
+                store.write_formats(r.table_name, r.stamp, user, formats)
+                data = mask_columns(data, formats, key, tweak, as_text=False)
             store.write_zone(data, route, r.table_name, user, r.stamp)
         return r.table_name, r.stamp, route
 

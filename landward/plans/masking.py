@@ -159,6 +159,7 @@ def write_masked_zone(spark: SparkSession, data_dir: str, root: str, key: bytes,
     df = read_table(spark, data_dir, "patient_information")
     store.write_archive(df, PATIENT_TABLE, stamp)
     formats = _formats(spark, data_dir, formats)
+    store.write_formats(PATIENT_TABLE, stamp, user, formats)
     archived = spread(store.read_zone("archive", PATIENT_TABLE, stamp))
     store.write_zone(M.mask_columns(archived, formats, key, tweak, as_text=False), "masked",
                      PATIENT_TABLE, user, stamp)
@@ -171,6 +172,17 @@ def decrypt_zone(zone: DataFrame, formats: dict[str, M.Format], key: bytes, twea
     return M.mask_columns(data, formats, key, tweak, decrypt_=True)
 
 
+def restore_archive(store: LakeStore, table: str, stamp: int, key: bytes, tweak: bytes) -> DataFrame:
+    """Write a load's archive anew from its masked zone and stored formats, and return it.
+
+    Columns that were encrypted come back as text, short values padded; the others as they were.
+    """
+    zone = spread(store.read_zone("masked", table, stamp)).drop(*AUDIT_ZONE)
+    store.write_archive(M.mask_columns(zone, store.read_formats(table, stamp), key, tweak, decrypt_=True, as_text=False),
+                        table, stamp)
+    return store.read_zone("archive", table, stamp)
+
+
 def decrypt_masked_zone(spark: SparkSession, data_dir: str, key: bytes | None = None,
                         tweak: bytes | None = None, root: str | None = None,
                         out: str | None = None, formats: dict[str, M.Format] | None = None) -> DataFrame:
@@ -251,9 +263,7 @@ def rekey_zone(store: LakeStore, table: str, stamp: int, formats: dict[str, M.Fo
                old: tuple[bytes, bytes], new: tuple[bytes, bytes]) -> None:
     """Re-encrypt a masked zone under a new key in one projection, replacing it in place.
 
-    Plaintext exists only inside the Python worker between the two cipher calls; the
-    result is written to a sibling folder and then swapped in, so the zone is never
-    read and overwritten by the same job.
+    Plaintext exists only inside the Python worker between the two cipher calls.
     """
     zone = spread(store.read_zone("masked", table, stamp))
     cols = []
@@ -263,10 +273,7 @@ def rekey_zone(store: LakeStore, table: str, stamp: int, formats: dict[str, M.Fo
             cols.append(M.encrypt(plain, formats[c], new[0], new[1], c).alias(c))
         else:
             cols.append(col(c))
-    staged = f"{store.root}/masked_rekey/{table}/{stamp}"
-    zone.select(*cols).write.mode("overwrite").parquet(staged)
-    rekeyed = store.spark.read.parquet(staged)
-    rekeyed.write.mode("overwrite").parquet(store.zone_path("masked", table, stamp))
+    store.replace_zone(zone.select(*cols), "masked", table, stamp)
 
 
 def rekey_masked_zone(spark: SparkSession, data_dir: str, old_key: bytes | None = None,

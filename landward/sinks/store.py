@@ -5,9 +5,11 @@ Layout under a root folder:
     control/schema_registry/table_name=<t>/update_time_stamp=<s>/
     control/pii_policy/...           (same partitioning)
     control/column_profile/...       (same partitioning)
+    control/cipher_formats/...       (same partitioning) how each load's columns were encrypted
     <zone>/<table>/<stamp>/          zones: review, non_pii, masked
     archive/<table>/<stamp>/         the unmasked input of every load
     quarantine/<table>/<stamp>/      malformed input records with their file path
+    <name>_records/table_name=<t>/stamp=<s>/   many loads in one table, as text by column name
 
 Each control version lives in its own (table, stamp) partition and is written with
 dynamic partition overwrite, so replaying a load replaces its rows instead of adding
@@ -16,10 +18,13 @@ copies. A missing control folder reads as an empty table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landward.operators.masking import Format
 from landward.operators.policy import POLICY_SCHEMA
 from landward.operators.registry import REGISTRY_SCHEMA
 from landward.sources.layouts import source_file
@@ -29,10 +34,16 @@ PROFILE_SCHEMA = ("table_name string, column_name string, data_type string, numb
                   "maximum_value string, minimum_length int, average_length double, "
                   "maximum_length int, update_user_name string, update_time_stamp bigint")
 
+FORMAT_SCHEMA = ("table_name string, column_name string, format string, alphabet string, "
+                 "update_user_name string, update_time_stamp bigint")
+
+RECORD_SCHEMA = "record map<string,string>, table_name string, stamp bigint"
+
 CONTROL_SCHEMAS = {
     "schema_registry": REGISTRY_SCHEMA,
     "pii_policy": POLICY_SCHEMA,
     "column_profile": PROFILE_SCHEMA,
+    "cipher_formats": FORMAT_SCHEMA,
 }
 ZONES = ("review", "non_pii", "masked")
 AUDIT_ZONE = ("user_name", "time_stamp")
@@ -46,6 +57,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def _schema(spark: SparkSession, ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
@@ -108,6 +124,40 @@ class LakeStore:
         if self.published:
             self.publish_sql_tables()
 
+    def cipher_formats(self, table: str | None = None) -> DataFrame:
+        """(table_name, stamp, column_name, format, alphabet) of each encrypted column of each load."""
+        return self.read_control("cipher_formats", table).select(
+            "table_name", F.col("update_time_stamp").alias("stamp"), "column_name", "format", "alphabet")
+
+    def write_formats(self, table: str, stamp: int, user: str, formats: dict[str, Format]) -> None:
+        """Keep how a load's columns were encrypted, so that it can be decrypted without archive or policy."""
+        rows = [(table, column, fmt.name, fmt.alphabet, user, stamp) for column, fmt in formats.items()]
+        if rows:
+            self.write_control("cipher_formats", self.spark.createDataFrame(rows, FORMAT_SCHEMA))
+
+    def read_formats(self, table: str, stamp: int) -> dict[str, Format]:
+        """The formats that `write_formats` kept for one load; none if it has no encrypted columns."""
+        rows = self.cipher_formats(table).filter(F.col("stamp") == stamp).collect()
+        return {row.column_name: Format(row.format, row.alphabet) for row in rows}
+
+    # records of many loads ------------------------------------------------------
+    def write_records(self, name: str, records: DataFrame) -> DataFrame:
+        """Store records (record, table_name, stamp) of many loads by one write; loads not among them stay."""
+        (records.select("record", "table_name", F.col("stamp").cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("table_name", "stamp").parquet(f"{self.root}/{name}"))
+        return self.read_records(name)
+
+    def read_records(self, name: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        if not self.exists(path):
+            return self.spark.createDataFrame([], RECORD_SCHEMA)
+        return self.spark.read.schema(RECORD_SCHEMA).parquet(path)
+
+    def write_plain(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store a small table under the root, replacing it, and read it back."""
+        rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}")
+
     # zones and archive ----------------------------------------------------------
     def zone_path(self, zone: str, table: str, stamp: int) -> str:
         return f"{self.root}/{zone}/{table}/{stamp}"
@@ -121,10 +171,28 @@ class LakeStore:
         rows = df.withColumns({"user_name": F.lit(user), "time_stamp": F.lit(stamp).cast("bigint")})
         rows.write.mode("overwrite").parquet(path)
         for other in ZONES:  # a load has rows in one zone only
-            if other != zone and self.exists(self.zone_path(other, table, stamp)):
-                rows.limit(0).write.mode("overwrite").parquet(self.zone_path(other, table, stamp))
+            if other != zone:
+                self._clear(self.zone_path(other, table, stamp), rows.schema)
         return path
 
+    def _clear(self, path: str, schema: StructType) -> None:
+        if self.exists(path):
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+
+    def clear_load(self, table: str, stamp: int) -> None:
+        """Leave no rows of a finished load in the archive or any zone; its columns stay."""
+        for zone in (*ZONES, "archive"):
+            path = self.zone_path(zone, table, stamp)
+            if self.exists(f"{path}/_SUCCESS"):
+                self._clear(path, self.spark.read.parquet(path).schema)
+
+    def replace_zone(self, rows: DataFrame, zone: str, table: str, stamp: int) -> None:
+        """Overwrite a load of a zone with rows that are read from it. The copy made on the way is deleted."""
+        copy = f"{self.root}/replaced/{uuid.uuid4().hex}"
+        rows.write.parquet(copy)
+        self.spark.read.schema(rows.schema).parquet(copy).write.mode("overwrite").parquet(self.zone_path(zone, table, stamp))
+        _delete(self.spark, copy)
+
     def write_archive(self, df: DataFrame, table: str, stamp: int) -> str:
         path = self.zone_path("archive", table, stamp)
         df.write.mode("overwrite").parquet(path)

@@ -8,7 +8,8 @@ its lines. Files are given as rows (file_id, location).
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 CORRUPT = "_corrupt_record"
+#: Files read by one scan. What is known of them, and their header lines, goes to all tasks, so that
+#: no line of text moves between tasks; more files are read by several scans.
+FILES_AT_ONCE = 5000
 LAYOUT = "file_id bigint, column_names array<string>, column_types array<string>, row_count bigint"
 #: How a column's type in JSON text is named by Spark's reader: (type of the parsed values, reader's type).
 JSON_TYPES = [(r"DECIMAL\([0-9]+,[0-9]+\)", "double"), ("VOID|VARIANT", "string"), ("OBJECT<", "struct<"), ("ARRAY<", "array<"),
@@ -33,19 +37,45 @@ def source_file() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def text_lines(files: DataFrame) -> DataFrame:
-    """Every line of all files: the files' columns, value, and its place (block, at), which orders a file's lines."""
+def as_paths(locations: list[str]) -> list[str]:
+    """Locations as Spark's readers take them: without patterns."""
+    return [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", location) for location in locations]
+
+
+def with_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """rows, which have the column uri of `source_uri`, with the columns of their file in its place."""
     spark = files.sparkSession
-    paths = [row.location for row in files.select("location").distinct().collect()]
-    if not paths:
-        return files.selectExpr("*", "'' value", "0L block", "0L at").limit(0)
-    lines = spark.read.text([re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths]).select(
-        "value", _uri(source_file()).alias("uri"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
     default = spark._jvm.org.apache.hadoop.fs.FileSystem.getDefaultUri(spark._jsc.hadoopConfiguration()).toString()
     whole = F.when(F.col("location").rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), F.col("location")).otherwise(
         F.concat(F.lit(default.rstrip("/")), "location"))
-    return lines.join(files.withColumn("uri", _uri(whole)), "uri").drop("uri")
+    return rows.join(F.broadcast(files.withColumn("uri", _uri(whole))), "uri").drop("uri")
+
+
+def source_uri() -> Column:
+    """The file that a row was read from, in the one form that `with_files` compares."""
+    return _uri(source_file()).alias("uri")
+
+
+def in_groups(files: DataFrame, read: Callable[[DataFrame, list[str]], tuple[DataFrame, ...]]) -> tuple[DataFrame, ...]:
+    """The tables that `read` makes of files and their locations, for FILES_AT_ONCE files at a time."""
+    places = sorted(row.location for row in files.select("location").distinct().collect())
+    groups = [places[n:n + FILES_AT_ONCE] for n in range(0, len(places), FILES_AT_ONCE)] or [[]]
+    made = [read(files.filter(F.col("location").between(group[0], group[-1])) if len(groups) > 1 else files, group)
+            for group in groups]
+    return tuple(reduce(DataFrame.unionByName, tables) for tables in zip(*made, strict=True))
+
+
+def _text_lines(files: DataFrame, places: list[str]) -> DataFrame:
+    if not places:
+        return files.selectExpr("*", "'' value", "0L block", "0L at").limit(0)
+    lines = files.sparkSession.read.text(as_paths(places)).select(
+        "value", source_uri(), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
+    return with_files(lines, files)
+
+
+def text_lines(files: DataFrame) -> DataFrame:
+    """Every line of all files: the files' columns, value, and its place (block, at), which orders a file's lines."""
+    return in_groups(files, lambda some, places: (_text_lines(some, places),))[0]
 
 
 def line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -89,7 +119,11 @@ def csv_records(files: DataFrame, width: str | None = None) -> tuple[DataFrame,
     fields, whole. Lines should have as many fields as their header, or as the column `width`
     of files says. `headers` has file_id and names; an unnamed column is called by its place.
     """
-    lines = text_lines(files)
+    return in_groups(files, lambda some, places: _csv_records(some, places, width))
+
+
+def _csv_records(files: DataFrame, places: list[str], width: str | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    lines = _text_lines(files, places)
     full = lines.filter(F.trim("value") != "")
     place = F.struct("block", "at")
     first = full.groupBy("file_id").agg(F.min_by("value", place).alias("header"), F.min(place).alias("first"))
@@ -100,7 +134,7 @@ def csv_records(files: DataFrame, width: str | None = None) -> tuple[DataFrame,
     headers = first.withColumn("raw", csv_fields("header", "columns", header_widths)).select(
         "file_id", F.transform(names, lambda name, n: F.when(F.coalesce(name, F.lit("")) == "", F.concat(F.lit("_c"), n))
                                .when(same[n], F.concat(name, n)).otherwise(name)).alias("names"))
-    data = full.join(first.select("file_id", "first", "columns"), "file_id").filter(place != F.col("first"))
+    data = full.join(F.broadcast(first.select("file_id", "first", "columns")), "file_id").filter(place != F.col("first"))
     widths = header_widths if width is None else [row[0] for row in files.select(width).distinct().collect()]
     parsed = csv_fields("value", width or "columns", widths)
     return data.withColumn("parsed", parsed).select(*lines.columns, "parsed.*"), headers, lines

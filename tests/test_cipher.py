@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from landward.functions.ff1 import FF1, FORMAT_ALPHABETS, Alphabet
+from landward.functions.ff1 import FF1, FORMAT_ALPHABETS, AesEcb, Alphabet
 from landward.operators import masking as M
 
 # NIST SP 800-38G FF1 samples (published test vectors).
@@ -29,12 +29,51 @@ def test_known_answers(alphabet, tweak, plain, expected):
         assert ff1.decrypt([want]) == [plain]
 
 
+def plain_ff1(key: bytes, tweak: bytes, alphabet: str, text: str) -> str:
+    """FF1 encryption of one text, step by step as the standard states it."""
+    aes, radix, n = AesEcb(key), len(alphabet), len(text)
+
+    def number(part: str) -> int:
+        return sum(alphabet.index(c) * radix ** k for k, c in enumerate(reversed(part)))
+
+    u, v = n // 2, n - n // 2
+    a, b = text[:u], text[u:]
+    size = -(-(radix ** v - 1).bit_length() // 8)
+    d = 4 * -(-size // 4) + 4
+    head = bytes([1, 2, 1]) + radix.to_bytes(3, "big") + bytes([10, u % 256]) + n.to_bytes(4, "big") + len(tweak).to_bytes(4, "big")
+    for i in range(10):
+        q = tweak + bytes((-len(tweak) - size - 1) % 16) + bytes([i]) + number(b).to_bytes(size, "big")
+        mac = bytes(16)
+        for at in range(0, 16 + len(q), 16):
+            mac = aes.encrypt(bytes(x ^ y for x, y in zip(mac, (head + q)[at:at + 16])))
+        s, k = mac, 1
+        while len(s) < d:
+            s += aes.encrypt(bytes(x ^ y for x, y in zip(mac, k.to_bytes(16, "big"))))
+            k += 1
+        m = u if i % 2 == 0 else v
+        c = (number(a) + int.from_bytes(s[:d], "big")) % radix ** m
+        a, b = b, "".join(alphabet[c // radix ** k % radix] for k in reversed(range(m)))
+    return a + b
+
+
+@pytest.mark.parametrize("name,texts", [
+    ("numeric", ["0017", "90", "123456789" * 30]), ("numericwithdashes", ["078-05-1120", "--", "1-" * 70]),
+    ("default", ["Anna Maria", "Zz", "Very Long Name " * 12]), ("all", ["a.b+c@d.example", "<>", '"quoted" text; ' * 10])])
+def test_every_format_follows_the_standard(name, texts):
+    alphabet = FORMAT_ALPHABETS[name]
+    assert plain_ff1(K128, b"", D10, "0123456789") == VECTORS[0][3][0]
+    assert FF1(K256, b"tweak", Alphabet(alphabet)).encrypt(texts) == [plain_ff1(K256, b"tweak", alphabet, t) for t in texts]
+
+
 def test_long_values_round_trip():
     ff1 = FF1(K256, b"t", Alphabet(FORMAT_ALPHABETS["all"]))
     values = ["a" * 60, "Zz9" * 40, "-" * 2, "x" * 700]
     enc = ff1.encrypt(values)
     assert [len(v) for v in enc] == [len(v) for v in values]
     assert ff1.decrypt(enc) == values
+    digits = FF1(K128, b"", Alphabet(FORMAT_ALPHABETS["numeric"]))
+    long = ["8123456790" * 900, "0" * 9001]
+    assert digits.decrypt(digits.encrypt(long)) == long
 
 
 def test_parameters_rejected():

@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from landward.functions.ff1 import FORMAT_ALPHABETS
@@ -100,6 +101,55 @@ def test_batch_masks_scans_and_releases(spark, scratch):
     assert store.read_zone("review", "New", stamp).count() == 0
 
 
+def test_a_later_file_without_records_replaces_an_earlier_one(spark, scratch):
+    rows = land(scratch, {"T.json": '{"a": 1}', "U.json": '{"a": 1}', "T.dat": "no record\n"})
+    files = manifest(spark, [(n, path, datetime(2026, 1, 1, 10)) for n, path, _ in rows])
+    store = LakeStore(spark, f"{scratch}/lake")
+    loads = landing.ingest_batch(spark, store, files, KEY, TWEAK)
+    assert store.read_zone("archive", "T", 2601011000).columns == ["a"]
+    states = {r.file_id: (r.state, r.archived_rows) for r in landing.reconcile(spark, store, files, loads).collect()}
+    assert states == {0: ("replaced", None), 1: ("balanced", 1), 2: ("balanced", 0)}
+
+
+def test_a_missing_file_is_tried_again(spark, scratch):
+    rows = land(scratch, {"Early.json": '{"a": 1}', "Late.parquet": b"", "Bad.parquet": b"not a table at all"})
+    os.rename(rows[1][1], f"{rows[1][1]}.away")
+    manifest(spark, rows).write.parquet(f"{scratch}/manifest")
+    store = LakeStore(spark, f"{scratch}/lake")
+
+    def run() -> dict:
+        done = streaming.stream_ingest(spark, f"{scratch}/manifest", store, KEY, TWEAK, f"{scratch}/state")
+        return {r.table_name: (r.status, r.row_count) for r in done.collect()}
+
+    with pytest.raises(StreamingQueryException):
+        run()
+    spark.createDataFrame([(1,), (2,)], "b long").coalesce(1).write.parquet(f"{scratch}/late")
+    part = next(name for name in os.listdir(f"{scratch}/late") if name.endswith(".parquet"))
+    os.rename(f"{scratch}/late/{part}", rows[1][1])
+    assert run() == {"Early": ("loaded", 1), "Late": ("loaded", 2), "Bad": ("failed", None)}
+
+
+def test_a_zone_decrypts_without_its_archive(spark, scratch):
+    people = [{"name": "Ann Ärger", "code": "07"}, {"name": None, "code": "7"}, {"name": "Bo", "code": None}]
+    files = manifest(spark, land(scratch, {"People.json": "\n".join(json.dumps(p, ensure_ascii=False) for p in people)}))
+    store = LakeStore(spark, f"{scratch}/lake")
+    columns = {"code": "string", "name": "string"}
+    store.seed_control("schema_registry", spark.createDataFrame(registry("People", columns), landing.registry.REGISTRY_SCHEMA))
+    store.seed_control("pii_policy", spark.createDataFrame(policy_rows("People", dict.fromkeys(columns, True)), policy.POLICY_SCHEMA))
+    load = landing.ingest_batch(spark, store, files, KEY, TWEAK).first()
+    assert (load.route, load.masked_columns) == ("masked", ["code", "name"])
+    store.clear_load("Other", load.stamp)
+    os.rename(f"{scratch}/lake/archive", f"{scratch}/gone")
+    back = zones.restore_archive(store, "People", load.stamp, KEY, TWEAK).collect()
+    assert {(r.code, r.name) for r in back} == {("07", "Ann Ärger"), ("07", None), (None, "Bo")}
+    formats = store.read_formats("People", load.stamp)
+    assert formats["code"].name == "numeric" and formats["name"].alphabet == FORMAT_ALPHABETS["all"] + "Ä"
+    zones.rekey_zone(store, "People", load.stamp, formats, (KEY, TWEAK), (KEY[::-1], b""))
+    assert not os.listdir(f"{scratch}/lake/replaced")
+    back = zones.restore_archive(store, "People", load.stamp, KEY[::-1], b"").collect()
+    assert {r.name for r in back} == {"Ann Ärger", None, "Bo"}
+
+
 def test_quality_history_names_each_change(spark):
     # Made-up profiles: (table, stamp, column, rows, share missing).
     rows = [("T", 1, "a", 10, 0.5), ("T", 1, "b", 10, 0.0), ("T", 1, "c", 10, 1.0), ("T", 1, "d", 10, 0.0),
