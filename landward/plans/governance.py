@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landward.operators import policy as pol
-from landward.operators import profiling, registry, scoring
+from landward.operators import distinct, profiling, registry, renames, scoring
 from landward.operators.columns import column_stats, distinct_counts
 from landward.operators.spread import spread
 from landward.session import load_stamp, load_user, read_table, work_root
@@ -236,6 +236,30 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def distinct_across_loads(store: LakeStore, table: str, loads: DataFrame, user: str) -> DataFrame:
+    """Add loads of a table, told apart by the column `stamp`, and give each column's distinct values up to each load.
+
+    Only a small sketch of each load's columns is stored and read again; a load that comes twice replaces its own.
+    """
+    store.write_control("value_sketches", distinct.sketch_loads(loads, "stamp").select(
+        F.lit(table).alias("table_name"), "column_name", "load_rows", "has_null", "sketch",
+        F.lit(user).alias("update_user_name"), F.col("stamp").alias("update_time_stamp")))
+    return distinct.running_totals(store.read_control("value_sketches", table), ["table_name"], "update_time_stamp")
+
+
+def find_renamed_columns(store: LakeStore, table: str, earlier: DataFrame, later: DataFrame, policy: DataFrame) -> DataFrame:
+    """The likely new name of each flagged column that a table's later load lacks; also stored in its review queue.
+
+    The queue, <root>/review_queue, gains the column likely_renamed.
+    """
+    flagged = [r.column_name for r in pol.policy_lookup(policy).filter(F.col("table_name") == table).collect()]
+    found = store.write_plain("renamed_columns", renames.renamed_columns(earlier, later, flagged))
+    seen = registry.snapshot(store.spark, later, table).withColumns({
+        "update_user_name": F.lit(None).cast("string"), "update_time_stamp": F.lit(load_stamp(store.spark)).cast("bigint")})
+    store.write_plain("review_queue", renames.name_in_queue(pol.review_queue(seen, policy), table, found))
+    return found
+
+
 def learn_pii_column_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which columns hold personal data from reviewers' flag decisions.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from landward.functions.ff1 import format_name
 from landward.operators import masking as M
+from landward.operators import nested
 from landward.operators import policy as pol
 from landward.operators.columns import col
 from landward.operators.spread import spread
@@ -294,6 +295,18 @@ def rekey_masked_zone(spark: SparkSession, data_dir: str, old_key: bytes | None
     return zone.select(*[col(c).cast("string").alias(c) for c in zone.columns])
 
 
+def mask_nested(df: DataFrame, out: str, key: bytes, tweak: bytes) -> DataFrame:
+    """Find personal data in nested records, write them to `out` with it encrypted, and describe every leaf.
+
+    The written records keep their structs and lists; flagged leaves are text.
+    """
+    scores = df.sparkSession.createDataFrame((rows := nested.score_leaves(df)).collect(), rows.schema)  # one row per leaf
+    flagged = [row.path for row in scores.filter("pii_flag").collect()]
+    masked = nested.mask_leaves(df, nested.fit_leaves(df, flagged), key, tweak)
+    masked.select("now.*").write.mode("overwrite").parquet(out)
+    return scores.join(nested.changed_values(masked), "path")
+
+
 def masked_key_join(spark: SparkSession, data_dir: str, key: bytes | None = None,
                     tweak: bytes | None = None) -> DataFrame:
     """Join notes to patients on separately masked ids; counts per masked id.

@@ -6,6 +6,7 @@ Layout under a root folder:
     control/pii_policy/...           (same partitioning)
     control/column_profile/...       (same partitioning)
     control/cipher_formats/...       (same partitioning) how each load's columns were encrypted
+    control/value_sketches/...       (same partitioning) small sketches of each load's distinct values
     <zone>/<table>/<stamp>/          zones: review, non_pii, masked
     archive/<table>/<stamp>/         the unmasked input of every load
     quarantine/<table>/<stamp>/      malformed input records with their file path
@@ -37,6 +38,9 @@ PROFILE_SCHEMA = ("table_name string, column_name string, data_type string, numb
 FORMAT_SCHEMA = ("table_name string, column_name string, format string, alphabet string, "
                  "update_user_name string, update_time_stamp bigint")
 
+SKETCH_SCHEMA = ("table_name string, column_name string, load_rows bigint, has_null boolean, sketch binary, "
+                 "update_user_name string, update_time_stamp bigint")
+
 RECORD_SCHEMA = "record map<string,string>, table_name string, stamp bigint"
 
 CONTROL_SCHEMAS = {
@@ -44,6 +48,7 @@ CONTROL_SCHEMAS = {
     "pii_policy": POLICY_SCHEMA,
     "column_profile": PROFILE_SCHEMA,
     "cipher_formats": FORMAT_SCHEMA,
+    "value_sketches": SKETCH_SCHEMA,
 }
 ZONES = ("review", "non_pii", "masked")
 AUDIT_ZONE = ("user_name", "time_stamp")
