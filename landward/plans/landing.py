@@ -25,7 +25,7 @@ from landward.plans.ingest import SUMMARY_SCHEMA, LoadResult, UnreadableFile, in
 from landward.session import load_stamp, load_user, read_table, work_root
 from landward.sinks.store import AUDIT_ZONE, CONTROL_SCHEMAS, ZONES, LakeStore, write_audited
 from landward.sources import documents, layouts
-from landward.sources.landing import classify, list_folder
+from landward.sources.landing import classify, is_document, list_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,7 @@ def manifest_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_text(spark: SparkSession, listing: DataFrame, out: str) -> DataFrame:
     """Extract the text of every document in a listing with content; write and return it."""
-    docs = classify(listing.select("file_id", "path")).filter(F.col("kind") == "document")
-    files = listing.join(docs.select("file_id"), "file_id", "left_semi")
+    files = listing.filter(is_document(F.col("path")))
     documents.extract_text(files).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 

@@ -55,14 +55,15 @@ AUDIT_ZONE = ("user_name", "time_stamp")
 AUDIT_CONTROL = ("update_user_name", "update_time_stamp")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
@@ -95,13 +96,13 @@ class LakeStore:
         ddl = CONTROL_SCHEMAS[name]
         schema = _schema(self.spark, ddl)
         path = self.control_path(name)
-        if not _exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema)
         if table is not None:
             names = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
             reader, path = reader.option("basePath", path), f"{path}/table_name={names.escapePathName(table)}"
-            if not _exists(self.spark, path):
+            if not path_exists(self.spark, path):
                 return self.spark.createDataFrame([], schema)
         return reader.parquet(path).select(*schema.names)
 
@@ -196,7 +197,7 @@ class LakeStore:
         copy = f"{self.root}/replaced/{uuid.uuid4().hex}"
         rows.write.parquet(copy)
         self.spark.read.schema(rows.schema).parquet(copy).write.mode("overwrite").parquet(self.zone_path(zone, table, stamp))
-        _delete(self.spark, copy)
+        delete_path(self.spark, copy)
 
     def write_archive(self, df: DataFrame, table: str, stamp: int) -> str:
         path = self.zone_path("archive", table, stamp)
@@ -225,7 +226,7 @@ class LakeStore:
         return self._loads("quarantine", "record string, path string")
 
     def exists(self, path: str) -> bool:
-        return _exists(self.spark, path)
+        return path_exists(self.spark, path)
 
 
 def write_audited(df: DataFrame, path: str, mode: str, user: str, stamp: int) -> None:

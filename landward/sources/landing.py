@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -22,6 +22,11 @@ CORRUPT = "_corrupt_record"
 CSV_OPTIONS = {"header": True, "mode": "PERMISSIVE", "escape": '"'}
 
 
+def is_document(path: Column) -> Column:
+    """Whether a file is a document, by its name alone."""
+    return F.lower(F.regexp_extract(path, r"([^/.]*)$", 1)).isin(*DOCUMENT_TYPES)
+
+
 def classify(listing: DataFrame) -> DataFrame:
     """file_id, path, file_name, table_name, file_type, kind, reader for each listed file."""
     name = F.regexp_extract("path", r"([^/]*)$", 1)
@@ -29,7 +34,7 @@ def classify(listing: DataFrame) -> DataFrame:
     table = F.when(has_dot, F.regexp_extract(name, r"^(.*)\.[^.]*$", 1)).otherwise(name)
     ftype = F.when(has_dot, F.regexp_extract(name, r"\.([^.]*)$", 1)).otherwise(name)
     low = F.lower(ftype)
-    kind = F.when(low.isin(*DOCUMENT_TYPES), F.lit("document")).otherwise(F.lit("table"))
+    kind = F.when(is_document(F.col("path")), F.lit("document")).otherwise(F.lit("table"))
     reader = (F.when(kind == "document", F.lit(None).cast("string"))
               .when(low == "csv", F.lit("csv"))
               .when(low == "parquet", F.lit("parquet"))

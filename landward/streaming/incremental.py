@@ -2,10 +2,10 @@
 
 Each micro-batch is reduced to small mergeable partial aggregates (counts, NULLs,
 min and max text, length sums, detector hit counts) and, for exact distinct counts,
-to its distinct (column, value) pairs. Both are written under the state folder in a
-partition named after the batch id, with overwrite: a batch replayed after a failure
-replaces its own partials, and the stream checkpoint records which input files each
-batch consumed. The running result is the merge of all partials, so late or repeated
+to digests of the values that no batch had before. Both are written under the state
+folder in a partition named after the batch id, with overwrite: a batch replayed after
+a failure replaces its own partials, and the stream checkpoint records which input files
+each batch consumed. The running result is the merge of all partials, so late or repeated
 rows count exactly like any other row and nothing is dropped for lateness.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from landward.functions.patterns import RATE_KINDS, has_match
 from landward.operators.columns import col, text
+from landward.streaming.seen import SeenValues
 
 
 def _partials(batch: DataFrame, rates: bool, profile: bool) -> DataFrame:
@@ -44,20 +45,16 @@ def _partials(batch: DataFrame, rates: bool, profile: bool) -> DataFrame:
     return one.select(F.inline(F.array(*structs)))
 
 
-def _values(batch: DataFrame) -> DataFrame:
-    pairs = batch.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), text(n).alias("value")) for n in batch.columns])).alias("p"))
-    return pairs.select("p.column_name", "p.value").distinct()
-
-
 def run_incremental(stream: DataFrame, state: str, checkpoint: str, rates: bool, profile: bool,
                     distinct: bool) -> None:
     """Drain the stream (available-now trigger), writing per-batch partials under `state`."""
 
+    seen = SeenValues(stream.sparkSession, f"{state}/seen")
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         _partials(batch, rates, profile).write.mode("overwrite").parquet(f"{state}/partials/batch={batch_id}")
         if distinct:
-            _values(batch).write.mode("overwrite").parquet(f"{state}/values/batch={batch_id}")
+            seen.add(batch, batch_id)
 
     query = (stream.writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -80,8 +77,8 @@ def merged_profile(spark: SparkSession, state: str, distinct: bool = True) -> Da
         F.when(nonnull > 0, F.col("sumlen") / nonnull).cast("double").alias("average_length"),
         "maximum_length")
     if distinct:
-        values = spark.read.parquet(f"{state}/values").select("column_name", "value").distinct()
-        counts = values.groupBy("column_name").agg(F.count(F.lit(1)).alias("number_of_unique_values"))
+        last = p.agg(F.max("batch")).first()[0]
+        counts = SeenValues(spark, f"{state}/seen").before(last + 1).groupBy("column_name").agg(F.count(F.lit(1)).alias("number_of_unique_values"))
         out = out.join(counts, "column_name", "left").withColumn(
             "number_of_unique_values", F.coalesce("number_of_unique_values", F.lit(0)).cast("bigint"))
     return out

@@ -10,6 +10,7 @@ from landward.operators import distinct, nested, renames
 from landward.operators.policy import POLICY_SCHEMA
 from landward.plans import governance, masking
 from landward.sinks.store import LakeStore
+from landward.streaming import seen
 
 KEY, TWEAK = bytes(range(16)), b"tweak"  # made up for the tests
 NESTED = ("id int, tags array<string>, who struct<name:string,mails:array<struct<at:string,main:boolean>>>, "
@@ -82,3 +83,20 @@ def test_distinct_values_over_loads(spark, scratch):
         assert row.load_rows == 8000 and abs(row.total_values - len(seen)) <= 0.05 * len(seen)
     size = distinct.sketch_loads(df, "stamp").agg(F.max(F.length("sketch"))).first()[0]
     assert size < 2 ** distinct.SKETCH_BITS + 100
+
+
+def test_a_stream_stores_each_value_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(seen, "FAN", 2)
+    batches = [[1, 2, None], [2, 3], [1, 2, 3, None], [4], [5, 5], [5, 6], [7], [1, 7], [8]]
+    values = seen.SeenValues(spark, f"{scratch}/seen")
+    known: set = set()
+    for n, batch in enumerate(batches):
+        df = spark.createDataFrame([(v, "same") for v in batch], "n int, kind string")
+        values.add(df, n)
+        if n in (3, 4):  # the batch runs again after a failure, in a new process
+            values = seen.SeenValues(spark, f"{scratch}/seen")
+            values.add(df, n)
+        known |= set(batch)
+        counts = {r.column_name: r["count"] for r in values.before(n + 1).groupBy("column_name").count().collect()}
+        assert counts == {"n": len(known), "kind": 1}
+    assert spark.read.schema(seen.SCHEMA).parquet(f"{scratch}/seen/level=0/set=8").count() == 1
