@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from dataclasses import dataclass, replace
 from html import unescape
@@ -34,6 +35,12 @@ PRIOR = 1000
 #: Elements inside a line of text; all others end a block.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
+#: The other elements of HTML. Names that are not among all these share slots (see `slot`).
+BLOCKS = frozenset("html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption colgroup thead tbody tfoot tr td th "
+                   "article main section blockquote pre figure figcaption picture video audio address details summary "
+                   "hgroup fieldset legend label option optgroup center".split())
+#: Slots for all other names, and as many for marks, so that what is learned has a fixed size.
+SLOTS = 1 << 16
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>?|"
@@ -120,6 +127,13 @@ def best_stretch(scores: np.ndarray) -> tuple[int, int]:
     return start, end
 
 
+def slot(name: str) -> str:
+    """Under which name a tag or mark is counted: an element of HTML under its own, any other with those of its slot."""
+    if name in BLOCKS or name in INLINE or name in FRAME or name in HIDDEN or name in VOID:
+        return name
+    return f"{'.' * name.startswith('.')}{zlib.crc32(name.encode(errors='replace')) % SLOTS}"
+
+
 @dataclass(frozen=True)
 class TagWeights:
     """What a tag costs: little if labelled pages have it inside their main text, much if not.
@@ -131,15 +145,17 @@ class TagWeights:
     unseen: float = 1.0
 
     def worth(self, token: Token) -> float:
-        """What each word of a text scores: 1, or down to -1 inside marked elements."""
+        """What each word of a text scores: 1, less inside marked elements, and 0 where it isn't part of the text."""
         if not token.shown:
             return 0.0
-        return 1 - 2 * max((self.cost.get(f".{mark}", 1.0) for mark in token.marks), default=0.0)
+        return max(0.0, 1 - 2 * max((self.cost.get(slot(f".{mark}"), 1.0) for mark in token.marks), default=0.0))
 
     def score(self, token: Token) -> float:
+        """A box that isn't part of the text scores nothing, so the text may go on after it, however long it is."""
+        worth = self.worth(token)
         if token.tag:
-            return -self.cost.get(token.tag.lstrip("/"), self.unseen)
-        return self.worth(token) * len(token.text.split())
+            return -self.cost.get(slot(token.tag.lstrip("/")), self.unseen) if worth else 0.0
+        return worth * len(token.text.split())
 
 
 def count_tags(html: str) -> Counter:
@@ -154,10 +170,10 @@ def count_tags(html: str) -> Counter:
     for token in page:
         name = token.tag.lstrip("/")
         if name:
-            counts[name, token.main == main and name not in ("article", "main")] += 1
+            counts[slot(name), token.main == main and name not in ("article", "main")] += 1
         elif token.marks and token.shown:
             for mark in token.marks:
-                counts[f".{mark}", token.main == main] += len(token.text.split())
+                counts[slot(f".{mark}"), token.main == main] += len(token.text.split())
     return counts
 
 
@@ -179,9 +195,9 @@ def fit_tag_weights(pages: DataFrame, html: str = "html") -> TagWeights:
         return [[rows] + [[]] * (len(texts) - 1)]
 
     counted = (map_texts(pages, compute, kind, keep=[], text=html).select(F.inline("tags"))
-               .filter(F.length("name") <= 20).groupBy("name").agg(
+               .groupBy("name").agg(
                    F.sum(F.when(F.col("inside"), F.col("uses")).otherwise(0)).alias("inside"), F.sum("uses").alias("uses"))
-               .orderBy(F.desc("uses"), "name").limit(1000).collect())
+               .collect())  # a row for each element and slot at most
     prior = {row.name: PRIOR * row.name.startswith(".") for row in counted}
     return TagWeights({row.name: (row.uses - row.inside + prior[row.name]) / (row.uses + prior[row.name])
                        for row in counted if row.uses})
@@ -190,8 +206,8 @@ def fit_tag_weights(pages: DataFrame, html: str = "html") -> TagWeights:
 def main_text(html: str, weights: TagWeights) -> str:
     """The main text of one page: blocks joined by spaces, white space made single.
 
-    Words outside frames score one each, less in elements marked as beside the main text, and
-    tags their negative cost. Of the best stretch, the text that scores is returned. Where
+    Words score one each, less in elements marked as beside the main text, and tags their negative
+    cost. Frames, hidden elements and marked ones that aren't part of the text score nothing. Of the best stretch, the text that scores is returned. Where
     only marked elements hold text, the marks don't count.
     """
     page = tokens(html)

@@ -306,6 +306,15 @@ def test_main_text_by_whole_classes(html):
     assert pages.main_text(html, pages.TagWeights({"p": 0.0, "h1": 0.0})) == STORY_TEXT
 
 
+@pytest.mark.parametrize("box", ["<nav>{}</nav>", "<aside>{}</aside>", "<form>{}</form>", '<div class="related">{}</div>',
+                                 '<ul id="menu">{}</ul>', '<div class="ad-banner"><x-very-long-custom-element-name>{}</div>'])
+def test_boxes_do_not_cut_an_article(box):
+    links = "".join(f'<li><a href="/{n}">link {n} to more</a></li>' for n in range(80))
+    html = f"<body><h1>Title here</h1><p>{'Before it. ' * 20}</p>{box.format(links)}<p>{'Short end. ' * 4}</p></body>"
+    for weights in (pages.TagWeights({"p": 0.0, "h1": 0.0}), pages.TagWeights({"p": 0.2, "h1": 0.2})):
+        assert pages.main_text(html, weights) == " ".join(["Title here", *["Before it."] * 20, *["Short end."] * 4])
+
+
 def test_marks_cost_what_labelled_pages_show(spark):
     # On these pages a notice belongs to the text, and a banner doesn't.
     row = '<div class="banner">{0}</div><article><p>{0}</p><div class="notice">{0}</div></article>'.format("word " * 900)
