@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -14,10 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landward.llm.staging import stage
+
 #: How the tokenizer family of the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space (of Unicode, as SPLIT has it) in runs that its last part but one can't take.
+LONG_SPACE = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{500000,}")
 #: Texts tokenised at once.
 ROWS = 256
+#: Input splits whose unfilled sequences are packed together. Each leaves a few, so they fit in one task.
+SPLITS = 512
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("piece", T.IntegerType()),
@@ -34,6 +41,17 @@ def encoder(ranks: bytes, control: tuple[tuple[str, int], ...] = ()) -> tiktoken
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(control))
 
 
+def token_ids(tokens: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a whole text. Very long white space is one piece of SPLIT, without its last character before a word."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        alone = run.end() == len(text) or text.startswith(tuple(tokens.special_tokens_set), run.end())
+        end = run.end() if alone else run.end() - 1
+        ids += tokens.encode(text[at:run.start()], allowed_special="all") + tokens._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + tokens.encode(text[at:], allowed_special="all")
+
+
 class SumOfSquares:
     """Open sequences by the room left in them; sizes are placed one at a time.
 
@@ -109,9 +127,8 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
 
     Every document becomes its tokens and `end_id`; one without text is `end_id` alone.
     A string of `control` inside a text becomes its one id.
-    Only documents longer than `capacity` are cut. Each task packs what it reads, so
-    nothing is shuffled, and leaves a few sequences partly filled; a task without rows
-    yields none. `ids` holds
+    Only documents longer than `capacity` are cut. Each task packs what it reads; the
+    sequences that tasks leave unfilled are few, and packed again together. `ids` holds
     little-endian unsigned 32-bit numbers; `start` counts the document's ids before the
     piece. Sequences are the rows of one sequence_id in the order of offset.
     """
@@ -119,10 +136,10 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
 
     kinds = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
 
-    def table(rows: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*rows, strict=True) if rows else [[]] * len(kinds)
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                          names=PIECES.names)
+    def table(rows: list[tuple], full: bool) -> pa.RecordBatch:
+        columns = list(zip(*rows, strict=True)) if rows else [[]] * len(kinds)
+        return pa.RecordBatch.from_arrays([*[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
+                                           pa.array([full] * len(rows), pa.bool_())], names=[*PIECES.names, "full"])
 
     strings = tuple(sorted((control or {}).items()))
 
@@ -133,10 +150,20 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
             for at in range(0, batch.num_rows, ROWS):
                 part, full = batch.slice(at, ROWS), []
                 for doc, body in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    ids = np.array([*tokens.encode(body or "", allowed_special="all"), end_id], "<u4")
+                    ids = np.array([*token_ids(tokens, body or ""), end_id], "<u4")
                     for number, (start, length) in enumerate(cut(len(ids), capacity)):
                         full += packer.add((doc, number, start, ids[start:start + length].tobytes()), length)
-                yield table(full)
-        yield table(packer.finish())
-
-    return source.mapInArrow(work, PIECES)
+                yield table(full, True)
+        yield table([row for rows in packer.rows.values() for row in rows], False)
+
+    def pack_again(run: tuple, left: pa.Table) -> pa.Table:
+        packer = Packer(capacity, (1 << 62) + (run[0].as_py() << 40))
+        rows = sorted(zip(*[column.to_pylist() for column in left.columns], strict=True), key=lambda row: (-row[4], row[0] or 0, row[1]))
+        full = [row for item in rows for row in packer.add(item[:4], item[4])]
+        return pa.Table.from_batches([table(full + packer.finish(), True)])
+
+    kind = T.StructType([*PIECES.fields, T.StructField("full", T.BooleanType())])
+    packed = stage(source.mapInArrow(work, kind), "packed")
+    run = F.floor(F.shiftright("sequence_id", 40) / SPLITS).alias("run")
+    left = packed.filter("not full").groupBy(run).applyInArrow(pack_again, kind)
+    return packed.filter("full").unionByName(left).drop("full")

@@ -62,6 +62,28 @@ def test_packing_keeps_every_token(spark):
         assert sum(n for _, n in places) <= 512
 
 
+def test_many_splits_waste_little(spark):
+    rng = random.Random(8)
+    texts = [" ".join(["word"] * rng.randrange(3, 700)) for _ in range(1200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOC).repartition(300)
+    rows = packing.pack_documents(docs, vocabulary("byte_bpe_50k.tiktoken"), capacity=512).collect()
+    places: dict[int, list] = {}
+    for row in rows:
+        places.setdefault(row.sequence_id, []).append((row.offset, row.length))
+    for parts in places.values():
+        ends = [0, *(start + length for start, length in sorted(parts))]
+        assert [start for start, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 512
+    assert len({(r.doc_id, r.piece) for r in rows}) == len(rows) and {r.doc_id for r in rows} == set(range(1200))
+    assert len(places) <= 1.01 * -(-sum(row.length for row in rows) // 512) + 1
+
+
+def test_long_white_space_is_tokenised():
+    tokens = packing.encoder(vocabulary("byte_bpe_50k.tiktoken"), (("<|x|>", 50256),))
+    for text in ("a" + " " * 600_000 + "b", "\n" * 600_001, "a \t" * 3 + "\n" * 500_001 + "<|x|> b", " " * 700_000 + "\n."):
+        assert packing.token_ids(tokens, text) == tokens.encode(text, allowed_special="all")
+    assert len(packing.token_ids(tokens, "a" + " " * 2_000_000 + "b")) > 2
+
+
 def test_packing_wastes_little():
     rng = np.random.default_rng(5)
     sizes = np.clip(rng.lognormal(6, 1, 20_000), 1, 2047).astype(int)
