@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,8 @@ LONG_SPACE = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u
 ROWS = 256
 #: Input splits whose unfilled sequences are packed together. Each leaves a few, so they fit in one task.
 SPLITS = 512
+#: Share of a sequence that must be free for it to count as unfilled.
+ROOM = 1 / 32
 
 PIECES = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("piece", T.IntegerType()),
@@ -154,7 +157,13 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
                     for number, (start, length) in enumerate(cut(len(ids), capacity)):
                         full += packer.add((doc, number, start, ids[start:start + length].tobytes()), length)
                 yield table(full, True)
-        yield table([row for rows in packer.rows.values() for row in rows], False)
+        rest = packer.finish()
+        filled = Counter()
+        for *_, length, sequence, _ in rest:
+            filled[sequence] += length
+        done = {sequence for sequence, length in filled.items() if length > (1 - ROOM) * capacity}
+        yield table([row for row in rest if row[5] in done], True)
+        yield table([row for row in rest if row[5] not in done], False)
 
     def pack_again(run: tuple, left: pa.Table) -> pa.Table:
         packer = Packer(capacity, (1 << 62) + (run[0].as_py() << 40))

@@ -23,14 +23,6 @@ def stage(df: DataFrame, label: str, group_bytes: int | None = None) -> DataFram
     return spark.read.schema(df.schema).parquet(path)
 
 
-def number_rows(stored: DataFrame, name: str) -> DataFrame:
-    """The rows of a table read from Parquet files, with a column `name` (long) that no two share.
-
-    A row's number comes from its file and its place there, so every reading gives the same.
-    """
-    spark = stored.sparkSession
-    files = sorted(row[0] for row in stored.select("_metadata.file_path").distinct().collect())
-    first = spark.createDataFrame([(path, n << 40) for n, path in enumerate(files)], "__file string, __first long")
-    placed = stored.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row"))
-    return (placed.join(F.broadcast(first), "__file")
-            .select(*[F.col(f"`{c}`") for c in stored.columns], (F.col("__first") + F.col("__row")).alias(name)))
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """The rows of df, stored with a column `name` (long) that no two share, so every reading gives the same."""
+    return stage(df.withColumn(name, F.monotonically_increasing_id()), "numbered")

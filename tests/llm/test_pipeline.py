@@ -19,8 +19,8 @@ def test_stages_take_out_what_they_should(spark, scratch):
     junk = "\n".join(" ".join(f"{w}###" for w in rng.choices(["buy", "now", "cheap", "win", "gold", "fast"], k=12)) for _ in range(8))
     texts = {n: t for n, t in enumerate(prose)}
     texts |= {100: prose[0], 101: prose[1] + " " + item, 102: junk, 103: None, 104: prose[2] + " Write to a.b@mail.example.org"}
-    rows = [(n, t, "en", "web", len(t or "")) for n, t in texts.items()]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
+    rows = [(n, t, "en", n, n, len(t or "")) for n, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, kept string, n_words long, row_number long, n_chars long").write.parquet(
         os.path.join(scratch, "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(os.path.join(scratch, "benchmark.parquet"))
     labels = [(n, 1, 0) for n in range(20)] + [(102, 0, 0)]
@@ -32,6 +32,7 @@ def test_stages_take_out_what_they_should(spark, scratch):
         docs = stage(step(spark, docs, scratch), "test")
         assert docs.columns == columns
         left.append({r.doc_id: r.text for r in docs.collect()})
+        assert docs.filter("doc_id <> n_words or doc_id <> row_number or kept <> 'en'").isEmpty()
     assert set(texts) - set(left[0]) == {102, 103}
     assert 100 not in left[1] and 0 in left[1]
     assert set(left[1]) - set(left[2]) == {101}
