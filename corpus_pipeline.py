@@ -16,13 +16,14 @@ from landward.llm.staging import number_rows, stage
 from landward.session import read_table
 
 #: Numbers the rows of a stage's input: a doc_id may be null or stand in several rows.
-ROW = "row_number"
+ROW = "__row"
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     model = quality.fit_line_model(docs, read_table(spark, data_dir, "labels"))
-    return quality.judge(docs, model).filter("kept").select(docs.columns)
+    whole = docs.select(F.struct("*").alias(ROW), "text")  # so that no column is taken for one of the results
+    return quality.judge(whole, model, keep=[ROW]).filter("kept").select(f"{ROW}.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
