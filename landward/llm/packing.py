@@ -24,8 +24,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_SPACE = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{500000,}")
 #: Texts tokenised at once.
 ROWS = 256
-#: Input splits whose unfilled sequences are packed together. Each leaves a few, so they fit in one task.
-SPLITS = 512
+#: Input splits whose unfilled sequences are packed together by one task, a few megabytes from each.
+SPLITS = 64
 #: Share of a sequence that must be free for it to count as unfilled.
 ROOM = 1 / 32
 

@@ -23,6 +23,14 @@ def stage(df: DataFrame, label: str, group_bytes: int | None = None) -> DataFram
     return spark.read.schema(df.schema).parquet(path)
 
 
-def number_rows(df: DataFrame, name: str) -> DataFrame:
-    """The rows of df, stored with a column `name` (long) that no two share, so every reading gives the same."""
-    return stage(df.withColumn(name, F.monotonically_increasing_id()), "numbered")
+def number_rows(stored: DataFrame, name: str) -> DataFrame:
+    """The rows of a table read from Parquet files, with a column `name` (long) that no two share.
+
+    A row's number comes from its file's and its place there, so every reading gives the same. The
+    files' numbers are a stored table, which Spark joins as its size allows.
+    """
+    path = F.col("_metadata.file_path").alias("__file")
+    files = stage(stored.select(path).distinct().coalesce(1).withColumn("__number", F.monotonically_increasing_id()), "files")
+    placed = stored.select("*", path, F.col("_metadata.row_index").alias("__index"))
+    return placed.join(files, "__file").select(*[F.col(f"`{c}`") for c in stored.columns],
+                                               (F.shiftleft("__number", 40) + F.col("__index")).alias(name))
