@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landward.llm.staging import stage
+from landward.llm.textmap import task_count
 
 #: How the tokenizer family of the vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -24,8 +25,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_SPACE = re.compile(r"[ \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{500000,}")
 #: Texts tokenised at once.
 ROWS = 256
-#: Input splits whose unfilled sequences are packed together by one task, a few megabytes from each.
-SPLITS = 64
+#: Tokens in unfilled sequences that one task packs together.
+TOGETHER = 1 << 24
 #: Share of a sequence that must be free for it to count as unfilled.
 ROOM = 1 / 32
 
@@ -173,6 +174,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
 
     kind = T.StructType([*PIECES.fields, T.StructField("full", T.BooleanType())])
     packed = stage(source.mapInArrow(work, kind), "packed")
-    run = F.floor(F.shiftright("sequence_id", 40) / SPLITS).alias("run")
-    left = packed.filter("not full").groupBy(run).applyInArrow(pack_again, kind)
-    return packed.filter("full").unionByName(left).drop("full")
+    left = packed.filter("not full")
+    runs = task_count(left.agg(F.sum("length")).first()[0] or 0, TOGETHER)
+    again = left.groupBy(F.pmod(F.shiftright("sequence_id", 40), F.lit(runs))).applyInArrow(pack_again, kind)
+    return packed.filter("full").unionByName(again).drop("full")
