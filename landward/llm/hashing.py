@@ -75,11 +75,3 @@ def repeated(keys: np.ndarray) -> np.ndarray:
     found = np.zeros(len(keys), bool)
     found[order] = same[1:] | same[:-1]
     return found
-
-
-def seen_before(keys: np.ndarray) -> np.ndarray:
-    """Which values equal an earlier one."""
-    order = np.argsort(keys, kind="stable")
-    found = np.zeros(len(keys), bool)
-    found[order[1:]] = keys[order[1:]] == keys[order[:-1]]
-    return found

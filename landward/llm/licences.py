@@ -139,7 +139,7 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
 
     text_licence names the licence whose text the whole document is, and is null for others.
     `notices` lists, sorted and each once, the licences that whole lines or paragraphs of it state. Null
-    and empty texts have none. Rows that share a key share what is found in any of them.
+    and empty texts have none. Each row is judged by its own text, also where keys are null or repeat.
     """
     body = F.col(f"`{text}`")
     lines = canonical(body, lines=True)
@@ -151,10 +151,12 @@ def scan_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     whole = F.array(F.struct(text_digest.alias("digest"), F.lit(True).alias("whole")))
     units = F.concat(whole, F.transform(F.array_distinct(parts), lambda d: F.struct(
         d.alias("digest"), F.lit(False).alias("whole"))))
-    found = (docs.select(F.col(f"`{key}`").alias("key"), F.explode(units).alias("unit"))
-             .select("key", "unit.*").join(known, "digest").groupBy("key").agg(
+    # Rows of one key and one text have the same licences, so the two together stand for a row.
+    row = F.struct(F.col(f"`{key}`").alias("key"), F.sha2(body, 256).alias("text"))
+    found = (docs.select(row.alias("row"), F.explode(units).alias("unit"))
+             .select("row.*", "unit.*").join(known, "digest").groupBy("key", "text").agg(
                  F.min(F.when(F.col("whole"), F.col("licence"))).alias("text_licence"),
                  F.array_sort(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices")))
-    rows = docs.select(F.col(f"`{key}`").alias(key))
-    return (rows.join(found, rows[key].eqNullSafe(found["key"]), "left")
-            .select(rows[key], "text_licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
+    rows = docs.select(row.alias("row")).select("row.*")
+    return (rows.join(found, rows["key"].eqNullSafe(found["key"]) & (rows["text"] == found["text"]), "left")
+            .select(rows["key"].alias(key), "text_licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))

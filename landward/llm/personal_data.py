@@ -171,16 +171,22 @@ def normalise(text: str) -> Tape:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only the normalised text shows, as source ranges outside all plain ones."""
+    """Identifiers that only the normalised text shows, as source ranges.
+
+    They touch no plain ones, but for addresses in one word that a foreign letter cut short: there
+    the whole address is added to the plain part of it.
+    """
     if not (_HINT.search(text) or (not text.isascii() and _FOREIGN.search(text))):
         return []
     tape = normalise(text)
-    taken = sorted((start, end) for start, end, _ in plain)
+    taken = sorted(plain)
     added = []
     for start, end, kind in plain_spans(tape.text):
         source = tape.starts[start], tape.ends[end - 1]
         near = bisect_right(taken, (source[1], -1))
-        if all(b <= source[0] or a >= source[1] for a, b in taken[max(0, near - len(KINDS)):near]):
+        touched = [span for span in taken[max(0, near - len(KINDS)):near] if span[0] < source[1] and span[1] > source[0]]
+        if not touched or (kind == "email" and (*source, kind) not in touched and len(text[slice(*source)].split()) == 1
+                           and all(source[0] <= a and b <= source[1] for a, b, _ in touched)):
             added.append((*source, kind))
     return added
 
@@ -198,8 +204,7 @@ def find_personal_data(docs: DataFrame, keep: list[str] | None = None) -> DataFr
     """docs with the spans of personal data in its whole texts.
 
     `plain` holds e-mail addresses, IP addresses, card numbers and phone numbers as they
-    stand, `disguised` those that only the normalised text shows and that touch no plain
-    one. Positions count code points; `end` is exclusive. Null and empty texts have none.
+    stand, `disguised` those that only the normalised text shows. Positions count code points; `end` is exclusive. Null and empty texts have none.
     """
     def compute(texts: pa.Array) -> list:
         plain = [plain_spans(text or "") for text in texts.to_pylist()]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landward.llm.hashing import SpanHasher, mix, repeated, seen_before, word_spans
+from landward.llm.hashing import SpanHasher, mix, repeated, word_spans
 from landward.llm.textmap import map_texts, text_bytes
 
 
@@ -36,7 +36,9 @@ NOT_FIRST = byte_class(range(0x80, 0xC0))  # bytes after the first of a UTF-8 ch
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: Line features that the model weighs; each is a share or a flag from 0 to 1.
 FEATURES = ("constant", "symbols", "upper_case", "digits", "punctuation", "short", "repeated_line",
-            "many_symbols", "mostly_upper_case")
+            "many_symbols", "mostly_upper_case", "many_symbols_long", "mostly_upper_case_long")
+#: From this many words on, a line's signs weigh in full in the features for long lines.
+LONG = 50
 
 
 @dataclass
@@ -81,7 +83,12 @@ def read_lines(texts: pa.Array) -> Lines:
     a, b = np.searchsorted(starts, line_start), np.searchsorted(starts, line_end)
     full = b > a
     line_start, line_end, line_owner, a, b = (x[full] for x in (line_start, line_end, line_owner, a, b))
-    same = seen_before(mix(hasher(line_start, line_end) + line_owner.astype(np.uint64)))
+    same = np.zeros(len(a), bool)
+    earlier = set()  # lines are compared in full; equal hashes only say which
+    for n in np.flatnonzero(repeated(mix(hasher(line_start, line_end) + line_owner.astype(np.uint64)))):
+        line = line_owner[n], data[line_start[n]:line_end[n]].tobytes()
+        same[n] = line in earlier
+        earlier.add(line)
 
     size = np.maximum(chars[line_end] - chars[line_start], 1)
 
@@ -90,9 +97,10 @@ def read_lines(texts: pa.Array) -> Lines:
         return np.minimum((total[line_end] - total[line_start]) / size, 1)
 
     symbol, upper = share(SYMBOL[data]), share(UPPER[data])
+    length = np.minimum((b - a) / LONG, 1)
     features = np.stack([
         np.ones(len(a)), symbol, upper, share(DIGIT[data]), share(POINT[data]), b - a < 3, same,
-        symbol > 0.05, upper > 0.5], axis=1).astype(float)
+        symbol > 0.05, upper > 0.5, (symbol > 0.05) * length, (upper > 0.5) * length], axis=1).astype(float)
     return Lines(n_words, chars[last] - chars[first], symbols[last] - symbols[first],
                  np.bincount(line_owner[same], minlength=count), np.bincount(owner[in_repeat], minlength=count),
                  line_owner, b - a, features)
@@ -175,11 +183,32 @@ def train(features: np.ndarray, owner: np.ndarray, label: np.ndarray, rounds: in
     return LineModel(weights, step)
 
 
+def label_lines(features: np.ndarray, owner: np.ndarray, good: np.ndarray, rounds: int = 10) -> np.ndarray:
+    """A label for each line, where only whole documents are marked: `good` holds 1 or 0 per line's document.
+
+    Lines of good documents are content. A bad document has at least one line of boilerplate, but
+    may have content too: a model of single lines, fitted to the labels so far, decides for each of its
+    lines, and the least likely content of them is always boilerplate. This is repeated until no label changes.
+    """
+    label = good
+    if len(owner) == 0:
+        return label
+    starts, _ = _runs(owner)
+    for _ in range(rounds):
+        score = features @ train(features, np.arange(len(owner)), label).weights
+        new = np.where(good == 1, 1, score >= 0).astype(int)
+        worst = np.lexsort((score, owner))[starts]
+        new[worst[good[worst] == 0]] = 0
+        if np.array_equal(new, label):
+            break
+        label = new
+    return label
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 1000, longest: int = 32) -> LineModel:
     """Learn the line labels from documents marked good (quality 1) or bad (quality 0).
 
-    Lines of good documents are content and lines of bad ones boilerplate. The model is
-    fitted on `sample` labelled documents, half of them of each kind if there are enough,
+    Each line gets a label of its own, see `label_lines`. The model is fitted on `sample` labelled documents, half of them of each kind if there are enough,
     chosen by a hash of their ids, and on `longest` lines of each at most. Rows without id
     or label are left out. Without labelled documents every line counts as content.
     """
@@ -203,7 +232,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, sample: int = 1000, longe
         return train(np.zeros((0, len(FEATURES))), np.zeros(0, int), np.zeros(0, int))
     features = np.concatenate([np.array(lines) for _, lines in rows])
     owner = np.repeat(np.arange(len(rows)), [len(lines) for _, lines in rows])
-    return train(features, owner, np.array([ids[doc] for doc, _ in rows])[owner])
+    return train(features, owner, label_lines(features, owner, np.array([ids[doc] for doc, _ in rows])[owner]))
 
 
 VERDICT = T.StructType(

@@ -245,6 +245,48 @@ def test_quality_counts(spark):
     assert all(rows[key].base_failed and not rows[key].kept for key in (1, 2, 3, 4, None))
 
 
+def test_counts_equal_a_plain_count():
+    rng = random.Random(12)
+    texts = ["".join(rng.choices(["a", "b", "é", "#", "|", " ", " ", "\t", "\n"], k=rng.randrange(120))) for _ in range(500)]
+    # Two long lines that a hash by powers modulo 2^64 can't tell apart.
+    signs = "".join("ab"[n.bit_count() % 2] for n in range(2048))
+    texts += ["", signs + "\n" + signs.translate(str.maketrans("ab", "ba")), signs + "\n" + signs]
+    lines = quality.read_lines(pa.array(texts))
+    for n, text in enumerate(texts):
+        words = re.findall("[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
+        again = {k + j for k, window in enumerate(windows) if windows.count(window) > 1 for j in range(3)}
+        full = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        assert (lines.n_words[n], lines.word_chars[n], lines.n_symbols[n], lines.n_dup_lines[n], lines.n_repeat_words[n]) == (
+            len(words), len("".join(words)), len(re.findall(r"[#*$%&|<>]", text)), len(full) - len(set(full)), len(again))
+
+
+def test_lines_are_judged_by_themselves(spark):
+    # Prose and boilerplate made up for the test.
+    prose, junk = "It was a fine day and we went out. " * 4, "BUY $$$ | NOW ### | " * 6
+    texts = [(n, "\n".join([prose] * 6 if n % 2 else [prose, junk, junk, prose][n // 2 % 2:])) for n in range(80)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, n % 2, 0) for n, _ in texts], "doc_id long, quality int, toxic int")
+    model = quality.fit_line_model(docs, labels)
+    lines = quality.read_lines(pa.array(["\n".join([prose, prose, prose, junk, junk])]))
+    assert model.content(lines).tolist() == [True, True, True, False, False]
+
+
+def test_licences_of_rows_without_an_id(spark):
+    docs = spark.createDataFrame([(None, "Released under the MIT License."), (None, "Plain words."), (None, None), (7, "Plain words."),
+                                  (7, "Released under the MIT License.")], "doc_id long, text string")
+    rows = licences.scan_licences(docs, licences.known_licences(spark)).collect()
+    assert sorted((str(r.doc_id), r.text_licence or "") for r in rows) == [
+        ("7", ""), ("7", "MIT"), ("None", ""), ("None", ""), ("None", "MIT")]
+
+
+def test_addresses_with_a_foreign_letter_are_found_whole():
+    # Addresses made up for the test; the second letter of the first is Cyrillic.
+    text = "Ask j\u0430ne@mail.example.org or ann@mail.example.org dot it is."
+    plain = personal_data.plain_spans(text)
+    assert [text[a:b] for a, b, _ in personal_data.disguised_spans(text, plain)] == ["j\u0430ne@mail.example.org"]
+
+
 def test_personal_data_in_plain_and_in_disguise(spark):
     # All identifiers are made up.
     text = ("é Write to ann.lee@mail.example.org, or bob (at) site (dot) example (dot) net. Server 10.0.0.255, not 10.0.0.256; "
