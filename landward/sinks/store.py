@@ -38,6 +38,9 @@ PROFILE_SCHEMA = ("table_name string, column_name string, data_type string, numb
 FORMAT_SCHEMA = ("table_name string, column_name string, format string, alphabet string, "
                  "update_user_name string, update_time_stamp bigint")
 
+#: The format of a column that was encrypted once and is readable again.
+READABLE = "readable"
+
 SKETCH_SCHEMA = ("table_name string, column_name string, load_rows bigint, has_null boolean, sketch binary, "
                  "update_user_name string, update_time_stamp bigint")
 
@@ -132,7 +135,7 @@ class LakeStore:
 
     def cipher_formats(self, table: str | None = None) -> DataFrame:
         """(table_name, stamp, column_name, format, alphabet) of each encrypted column of each load."""
-        return self.read_control("cipher_formats", table).select(
+        return self.read_control("cipher_formats", table).filter(F.col("format") != READABLE).select(
             "table_name", F.col("update_time_stamp").alias("stamp"), "column_name", "format", "alphabet")
 
     def write_formats(self, table: str, stamp: int, user: str, formats: dict[str, Format]) -> None:
@@ -164,6 +167,13 @@ class LakeStore:
         rows.write.mode("overwrite").parquet(f"{self.root}/{name}")
         return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{name}")
 
+    def read_plain(self, name: str, schema: str) -> DataFrame:
+        """A small table that `write_plain` stored; no rows if it never did."""
+        path = f"{self.root}/{name}"
+        if not self.exists(path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     # zones and archive ----------------------------------------------------------
     def zone_path(self, zone: str, table: str, stamp: int) -> str:
         return f"{self.root}/{zone}/{table}/{stamp}"
