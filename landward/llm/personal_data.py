@@ -96,6 +96,9 @@ _DOT = re.compile(rf"(?i)(?<=[a-z0-9-]){_DOT_FORM}(?=[a-z0-9-])")
 #: "at" as a word before a host that is written with such a dot.
 _AT_WORD = re.compile(rf"(?i)(?<=[{_LOCAL}])(\s++at\s++)(?!(?:an?|our|that|the|this|your)\s)"
                       rf"([a-z0-9-]++(?:(?:{_DOT_FORM}|\.)[a-z0-9-]++)*+)")
+#: Words that stand before "at" in plain sentences ("visit us at example dot com") and name no mailbox.
+_NO_MAILBOX = frozenset("i me you he him she her it we us they them am is are was were be been".split())
+_LAST_WORD = re.compile(rf"[{_LOCAL}]++\Z")
 _ENDING = re.compile(rf"(?i){_DOT_FORM}([a-z0-9-]++)")
 #: All endings of host names, as IANA lists them.
 ENDINGS = frozenset(line.lower() for line in pkgutil.get_data(__package__, "top_level_domains.txt").decode().split("\n")
@@ -157,6 +160,11 @@ def _spoken_numbers(text: str) -> list[tuple[int, int, str]]:
     return changes
 
 
+def _names_mailbox(text: str, end: int) -> bool:
+    """Whether the word that ends at a position can be the name of a mailbox."""
+    return _LAST_WORD.search(text[max(0, end - 8):end])[0].lower() not in _NO_MAILBOX
+
+
 def normalise(text: str) -> Tape:
     """The text with disguises undone: letters first, then at and dot, then spelled digits."""
     tape = Tape(text)
@@ -164,7 +172,8 @@ def normalise(text: str) -> Tape:
                          for new in [_ascii(char)] if new != char])
     signs = [(*match.span(), "@") for match in _AT.finditer(tape.text)]
     signs += [(*match.span(1), "@") for match in _AT_WORD.finditer(tape.text)
-              if any(ending.lower() in ENDINGS for ending in _ENDING.findall(match[2]))]
+              if _names_mailbox(tape.text, match.start())
+              and any(ending.lower() in ENDINGS for ending in _ENDING.findall(match[2]))]
     signs += [(*match.span(), ".") for match in _DOT.finditer(tape.text)]
     tape = tape.replace(sorted(signs))
     return tape.replace(_spoken_numbers(tape.text))

@@ -317,7 +317,8 @@ def test_disguises_of_every_part(text, kind):
     assert personal_data.disguised_spans(around, personal_data.plain_spans(around)) == [(4, 4 + len(text), kind)]
 
 
-@pytest.mark.parametrize("text", ["Meet us at the dot com party", "one or two of 3, four polka dot dresses", "look at one dot"])
+@pytest.mark.parametrize("text", ["Meet us at the dot com party", "one or two of 3, four polka dot dresses", "look at one dot",
+                                  "Visit us at example dot com", "It is at example dot com"])
 def test_plain_prose_is_no_disguise(text):
     assert personal_data.disguised_spans(text, []) == []
 
