@@ -17,10 +17,15 @@ PROFILE_OUT = ["column_name", "number_of_rows", "number_of_unique_values", "perc
                "minimum_value", "maximum_value", "minimum_length", "average_length", "maximum_length"]
 
 
-def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+#: Bytes of stored files that a micro-batch takes. Each batch has jobs of its own and compares its values with
+#: all earlier ones, so the number of batches follows the data, not how many files it is cut into.
+BATCH_BYTES = 512 << 20
+
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table's own files as a stream, be it one file or a folder of part files."""
     schema = read_table(spark, data_dir, name).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
             .parquet(f"{data_dir}/{name}.parque[t]"))  # a stream takes a single file only by a pattern
 
 
