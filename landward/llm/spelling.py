@@ -124,7 +124,8 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
                     pa.array(rows[there]))], names=["key", "word"])
 
     around = vocabulary.select("word").mapInArrow(work, "key long, word string")
-    return (around.join(keyed, "key").filter(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n"))
+    # Spark takes either side for as small as the vocabulary's files and would send it whole to the driver.
+    return (around.join(keyed.hint("merge"), "key").filter(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n"))
 
 
 def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
@@ -139,7 +140,7 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     best = near_words(vocabulary).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     common = -F.col("best.less") >= ratio * F.col("n")
-    forms = stage(vocabulary.join(best, "word", "left").select(
+    forms = stage(vocabulary.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(common, F.col("best.near")).alias("form"),
         F.when(common, -F.col("best.less")).alias("form_n")), "forms")
 
@@ -147,11 +148,11 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     ahead, moved = forms.filter("form is not null").select("word", F.col("form").alias("root")), True
     while moved:
         beyond = ahead.select(F.col("word").alias("root"), F.col("root").alias("beyond"))
-        ahead = stage(ahead.join(beyond, "root", "left").select(
+        ahead = stage(ahead.join(beyond.hint("merge"), "root", "left").select(
             "word", F.coalesce("beyond", "root").alias("root"), F.col("beyond").isNotNull().alias("moved")), "roots")
         moved = not ahead.filter("moved").isEmpty()
         ahead = ahead.drop("moved")
-    return forms.join(ahead, "word", "left").select(
+    return forms.join(ahead.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 

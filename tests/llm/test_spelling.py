@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 from landward.llm import spelling
+from landward.llm.staging import stage
 
 SCHEMA = "word string, text string, n long"
 
@@ -62,5 +63,12 @@ def test_a_full_filter_loses_nothing(spark, monkeypatch):
         ("house", None, 2), ("mouse", "house", 1), ("hose", "house", 1), ("garden", None, 0)}
 
 
+def test_no_vocabulary_is_sent_whole(spark):
+    words = spark.createDataFrame([("house", 9), ("mouse", 3)], "word string, n long")
+    for found in (spelling.near_words(stage(words, "words")), spelling.group_variants(words)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_words(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], SCHEMA)).count() == 0
