@@ -24,3 +24,11 @@ def test_small_files_share_a_batch(spark, scratch, monkeypatch):
     monkeypatch.setattr(streaming, "BATCH_BYTES", 3000)  # a few files each
     assert profile(spark, scratch, f"{scratch}/parts") == expected
     assert 1 < batches(f"{scratch}/parts") < 12
+
+
+def test_hit_rates_of_small_files_share_a_batch(spark, scratch):
+    notes = spark.range(20).selectExpr("id AS note_id", "if(id < 5, 'mail ann@example.com', 'nothing') AS note")  # made up for the test
+    notes.repartition(8).write.parquet(f"{scratch}/patient_notes.parquet")
+    rates = {r.column_name: r.email_rate for r in streaming.stream_pii_hit_rates(spark, scratch, f"{scratch}/rates").collect()}
+    assert rates == {"note_id": 0.0, "note": 0.25}
+    assert batches(f"{scratch}/rates") == 1
