@@ -49,20 +49,21 @@ def stream_ingest(spark: SparkSession, manifest_folder: str, store: LakeStore, k
                   state: str) -> DataFrame:
     """Ingest landed files as their manifest rows arrive on a stream.
 
-    Each micro-batch of manifest rows is loaded in arrival order. A per-file summary
-    is written as each load finishes, and files with a summary are skipped, so a
-    restart neither repeats nor loses a load.
+    Each micro-batch of manifest rows is loaded as by `ingest_batch`. Its summary is written
+    when its loads are finished, and files with a summary are skipped; decisions are kept
+    before any load is stored, so a restart neither repeats nor loses a load.
     """
     schema = spark.read.parquet(manifest_folder).schema
     stream = spark.readStream.schema(schema).parquet(manifest_folder)
     summary = f"{state}/summary"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        done: set[int] = set()
+        done = None
         if store.exists(summary):
-            done = {r.file_id for r in spark.read.option("recursiveFileLookup", "true")
-                    .parquet(summary).select("file_id").collect()}
-        ingest_batch(spark, store, batch, key, tweak, done=done, summary=summary)
+            done = spark.read.schema(BATCH_SCHEMA).option("recursiveFileLookup", "true").parquet(summary).select("file_id")
+        loads = ingest_batch(spark, store, batch, key, tweak, done=done, decided=f"{state}/decided/{batch_id}")
+        if not loads.isEmpty():
+            loads.write.mode("overwrite").parquet(f"{summary}/{batch_id}")
 
     query = (stream.writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())

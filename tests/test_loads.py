@@ -111,6 +111,22 @@ def test_a_later_file_without_records_replaces_an_earlier_one(spark, scratch):
     assert states == {0: ("replaced", None), 1: ("balanced", 1), 2: ("balanced", 0)}
 
 
+def test_loads_of_one_batch_follow_each_other(spark, scratch):
+    # Made-up files: three deliveries, one of them with a new column, one without rows.
+    rows = land(scratch, {"T.csv": "id,mail\n1,a@b.example\n", "T.json": '{"id": 2, "mail": "none"}', "U.csv": "id,at\n",
+                          "T.dat": '{"id": 3, "mail": "none", "more": [1, 2]}', "U.json": '{"at": "2026-01-01", "id": 1}'})
+    store = LakeStore(spark, f"{scratch}/lake")
+    loads = landing.ingest_batch(spark, store, manifest(spark, rows), KEY, TWEAK).collect()
+    assert [(r.file_id, r.row_count, r.schema_verdict, r.route) for r in loads] == [
+        (0, 1, "new", "review"), (1, 1, "changed", "review"), (2, 0, "new", "review"), (3, 1, "changed", "review"), (4, 1, "changed", "review")]
+    stamps = [r.stamp for r in loads]
+    flags = {(r.update_time_stamp, r.column_name): r.pii_flag for r in store.read_control("pii_policy", "T").collect()}
+    assert flags[stamps[3], "mail"] and not flags[stamps[3], "more"]  # flagged since the first load
+    assert dict(store.read_zone("archive", "T", stamps[3]).dtypes) == {"id": "bigint", "mail": "string", "more": "array<bigint>"}
+    assert store.read_zone("review", "U", stamps[2]).columns == ["id", "at", "user_name", "time_stamp"]
+    assert not os.listdir(f"{scratch}/lake/loading")
+
+
 def test_a_missing_file_is_tried_again(spark, scratch):
     rows = land(scratch, {"Early.json": '{"a": 1}', "Late.parquet": b"", "Bad.parquet": b"not a table at all"})
     os.rename(rows[1][1], f"{rows[1][1]}.away")
