@@ -136,3 +136,28 @@ def test_masked_keys_join(spark):
     ea = a.select(M.encrypt("k", "numeric", K128, b"", "k").alias("m"))
     eb = b.select(M.encrypt("k", "numeric", K128, b"", "k").alias("m"))
     assert ea.join(eb, "m").count() == 2
+
+
+def python_steps(df) -> int:
+    """How many Python workers each task of a plan has at once."""
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [")
+
+
+def test_columns_share_one_python_worker(spark):
+    # Made-up people; one column's name holds a dot.
+    people = spark.createDataFrame([("Ann", "7", "a@b.example", 1), (None, "078", "", 2)], "name string, `no.1` string, mail string, n int")
+    formats = {"name": "default", "no.1": "numeric", "mail": "all"}
+    masked = M.mask_columns(people, formats, K128, b"old", as_text=False)
+    assert masked.dtypes == people.dtypes and python_steps(masked) == 1
+    single = people.select(*[M.encrypt(c, fmt, K128, b"old").alias(c) for c, fmt in formats.items()], "n")
+    assert sorted(masked.collect(), key=lambda r: r.n) == sorted(single.collect(), key=lambda r: r.n)
+    plain = M.mask_columns(masked, formats, K128, b"old", decrypt_=True).orderBy("n").collect()
+    assert [tuple(r) for r in plain] == [("Ann", "07", "a@b.example", "1"), (None, "078", "  ", "2")]
+
+
+def test_rekeying_decrypts_and_encrypts_in_one_worker(spark):
+    people = spark.createDataFrame([("Ann", "12345", 1), (None, "078", 2)], "name string, code string, n int")  # made up
+    formats = {"name": "default", "code": "numeric"}
+    rekeyed = M.rekey_columns(M.mask_columns(people, formats, K128, b"old").localCheckpoint(), formats, (K128, b"old"), (K256, b"new"))
+    assert python_steps(rekeyed) == 1
+    assert sorted(rekeyed.collect(), key=lambda r: r.n) == sorted(M.mask_columns(people, formats, K256, b"new").collect(), key=lambda r: r.n)
