@@ -262,19 +262,9 @@ def verify_masked_zone(spark: SparkSession, data_dir: str, key: bytes | None = N
 
 def rekey_zone(store: LakeStore, table: str, stamp: int, formats: dict[str, M.Format],
                old: tuple[bytes, bytes], new: tuple[bytes, bytes]) -> None:
-    """Re-encrypt a masked zone under a new key in one projection, replacing it in place.
-
-    Plaintext exists only inside the Python worker between the two cipher calls.
-    """
+    """Re-encrypt a masked zone under a new key, replacing it in place."""
     zone = spread(store.read_zone("masked", table, stamp))
-    cols = []
-    for c in zone.columns:
-        if c in formats:
-            plain = M.decrypt(c, formats[c], old[0], old[1], c)
-            cols.append(M.encrypt(plain, formats[c], new[0], new[1], c).alias(c))
-        else:
-            cols.append(col(c))
-    store.replace_zone(zone.select(*cols), "masked", table, stamp)
+    store.replace_zone(M.rekey_columns(zone, formats, old, new), "masked", table, stamp)
 
 
 def rekey_masked_zone(spark: SparkSession, data_dir: str, old_key: bytes | None = None,
