@@ -89,6 +89,17 @@ def test_search_forms_match_verbatim_patterns(spark):
     assert all(v == 0 for v in row.values()), row
 
 
+def test_a_text_has_a_match_exactly_if_the_pattern_finds_one(spark):
+    rnd = random.Random(11)
+    pieces = ["Jan", "may", "Sept.", "MARCH", "feb.", "of", "st", "th", "am", "PM", "1", "23", "31", "99", "256", "2024", "555", "/", "-", ".", ":",
+              " ", "  ", ",", "(", ")", "@", "x", "é", "a1", "\n", "www.", "co", "10.2", ".255."]
+    texts = _hostile_texts(8, 1000) + ["".join(rnd.choice(pieces) for _ in range(rnd.randint(1, 9))) for _ in range(20_000)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    found = df.agg(*[F.count_if(F.col("t").rlike(P.PATTERNS[kind]) != F.col("t").rlike(P.PRESENCE_PATTERNS[kind])).alias(kind)
+                     for kind in P.RATE_KINDS], *[F.count_if(P.has_match("t", kind)).alias(f"{kind}_hits") for kind in P.RATE_KINDS]).first().asDict()
+    assert not any(found[kind] for kind in P.RATE_KINDS) and all(found[f"{kind}_hits"] for kind in P.RATE_KINDS), found
+
+
 def test_hostile_links_cost_little(spark):
     texts = ["www.a" + "!" * 30_000, "www.a" + "(a)" * 30_000, "http://" + "(" * 30_000, "a.b/" + "(a" * 30_000]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
