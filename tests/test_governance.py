@@ -99,3 +99,22 @@ def test_routes_fail_closed(spark):
     policy = spark.createDataFrame(rows, pol.POLICY_SCHEMA)
     routes = {r.table_name: r.route for r in pol.route_decision(reg, policy).collect()}
     assert routes == {"A": "non_pii", "B": "masked", "C": "review", "D": "review"}
+
+
+def test_rescoring_reads_each_table_once(spark, scratch, monkeypatch):
+    tables = {name: spark.createDataFrame([(f"a{n}@b.example",) for n in range(rows)], "mail string")  # made-up addresses
+              for name, rows in (("bike_status", 3), ("patient_information", 4), ("patient_notes", 5))}
+    tables |= {"schema_registry": spark.createDataFrame([], registry.REGISTRY_SCHEMA), "pii_policy": spark.createDataFrame([], pol.POLICY_SCHEMA)}
+    for name, rows in tables.items():
+        rows.write.parquet(f"{scratch}/{name}.parquet")
+    scored, rates = spark.sparkContext.accumulator(0), scoring.hit_rates
+
+    def counted(batches):
+        for batch in batches:
+            scored.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(scoring, "hit_rates", lambda df: rates(df.mapInArrow(counted, df.schema)))
+    found = governance.rescore_on_drift(spark, scratch, f"{scratch}/lake", "tester", 2701010000).collect()
+    assert [(r.column_name, r.email_rate, r.pii_flag) for r in found] == [("mail", 1.0, True)] * 3
+    assert scored.value == 12
