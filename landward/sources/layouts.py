Batch ingest: profile columns without sorting all values

Symptom: zone_pii_leak_scan spills to disk while it profiles the columns of the loads it takes in.
Evidence: Finding the least and greatest text made Spark sort every value of every load. In Spark's event log, profiling 25,800 files' records (13 million values, 3 GB heap, 8 cores) spilled 140 MB, and one task held up to 579 MB.
Fix: Counts go by a hash aggregate. The value range is taken only of columns whose profile shows it, and a task reads at most 16 MB of the stored texts, so tasks grow in number with the data and not in size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2989 -> 2853 s, shuffle 0.55 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.27 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 1107 -> 237 MB; at 6 GB of input CPU 14544 -> 13785 s, shuffle 3.67 -> 2.84 GB, spill 1.92 -> 1.13 GB, read 14.45 -> 15.88 GB, longest task 37 -> 31 s, peak JVM execution memory of a task 676 -> 386 MB; with hot keys, at 1 GB of input CPU 2975 -> 2973 s, shuffle 0.55 -> 0.42 GB, spill 0.05 -> 0.00 GB, read 2.04 -> 2.26 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 705 -> 238 MB.

@@ -69,6 +69,19 @@ def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def small_splits(spark: SparkSession, most: int = 16 << 20) -> Iterator[None]:
+    """Jobs run inside read at most so many bytes of files in a task, for tables that grow a lot when they are unpacked."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before)
+    spark.conf.set(setting, str(min(size, most)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def in_groups(files: DataFrame, read: Callable[[DataFrame, list[str]], tuple[DataFrame, ...]]) -> tuple[DataFrame, ...]:
     """The tables that `read` makes of files and their locations, for FILES_AT_ONCE files at a time."""
     places = sorted(row.location for row in files.select("location").distinct().collect())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from landward.functions.ff1 import FORMAT_ALPHABETS
 from landward.operators import masking, policy
 from landward.operators.columns import distinct_counts
-from landward.plans import landing, streaming
+from landward.plans import batch, landing, streaming
 from landward.plans import masking as zones
 from landward.sinks.store import LakeStore
 
@@ -101,6 +101,36 @@ def test_batch_masks_scans_and_releases(spark, scratch):
     assert store.read_zone("review", "New", stamp).count() == 0
 
 
+def sorts_values(df) -> bool:
+    return "SortAggregate" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_column_figures_do_not_sort_all_values(spark):
+    texts = spark.createDataFrame([(1, {"a": "x", "b": None}), (1, {"a": "y" * 70, "b": None})], "file_id bigint, record map<string,string>")
+    columns = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a")], "file_id bigint, column_name string")
+    figures = batch.column_figures(texts, columns)
+    assert not sorts_values(figures)
+    assert {(r.file_id, r.column_name): (r.number_of_rows, r.number_of_unique_values, r.percent_missing, r.maximum_length)
+            for r in figures.collect()} == {(1, "a"): (2, 2, 0.0, 70), (1, "b"): (2, 1, 1.0, None), (2, "a"): (0, 0, None, None)}
+
+
+def test_profiles_show_ranges_of_readable_columns_only(spark, scratch):
+    # Made-up people, and a masked table that arrives with a header alone.
+    files = manifest(spark, land(scratch, {"People.json": '{"name": "Bo", "note": "n2"}\n{"name": "Ann", "note": "n10"}\n{"name": "Cy", "note": null}',
+                                           "Visits.csv": "name,note\n"}))
+    store, columns = LakeStore(spark, f"{scratch}/lake"), {"name": "string", "note": "string"}
+    store.seed_control("schema_registry", spark.createDataFrame(
+        registry("People", columns) + registry("Visits", columns), landing.registry.REGISTRY_SCHEMA))
+    flags = {"name": True, "note": False}
+    store.seed_control("pii_policy", spark.createDataFrame(
+        policy_rows("People", flags) + policy_rows("Visits", flags), policy.POLICY_SCHEMA))
+    assert {r.route for r in landing.ingest_batch(spark, store, files, KEY, TWEAK).collect()} == {"masked"}
+    assert {(r.table_name, r.column_name): (r.minimum_value, r.maximum_value) for r in store.read_control("column_profile").collect()} == {
+        ("People", "name"): (None, None), ("People", "note"): ("n10", "n2"), ("Visits", "name"): (None, None), ("Visits", "note"): (None, None)}
+    assert {(r.table_name, r.column_name, r.format) for r in store.cipher_formats().collect()} == {
+        ("People", "name", "default"), ("Visits", "name", "default")}
+
+
 def test_a_later_file_without_records_replaces_an_earlier_one(spark, scratch):
     rows = land(scratch, {"T.json": '{"a": 1}', "U.json": '{"a": 1}', "T.dat": "no record\n"})
     files = manifest(spark, [(n, path, datetime(2026, 1, 1, 10)) for n, path, _ in rows])
