@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from landward.functions.ff1 import FORMAT_ALPHABETS
-from landward.operators import masking, policy
+from landward.operators import masking, policy, records
 from landward.operators.columns import distinct_counts
 from landward.plans import batch, landing, streaming
 from landward.plans import masking as zones
@@ -131,6 +131,14 @@ def test_profiles_show_ranges_of_readable_columns_only(spark, scratch):
         ("People", "name", "default"), ("Visits", "name", "default")}
 
 
+def test_formats_are_chosen_without_sorting_values(spark):
+    values = spark.createDataFrame([("a", "12", "all"), ("a", None, "all"), ("b", "1-2", "numeric"), ("c", "x/é", None), ("d", None, "odd")],
+                                   "name string, value string, wanted string")
+    fitted = records.fit_formats(values, ["name"], "wanted")
+    assert not sorts_values(fitted)
+    assert {r.name: r.format for r in fitted.collect()} == {"a": "all", "b": "numericwithdashes", "c": "extended", "d": "numeric"}
+
+
 def test_a_later_file_without_records_replaces_an_earlier_one(spark, scratch):
     rows = land(scratch, {"T.json": '{"a": 1}', "U.json": '{"a": 1}', "T.dat": "no record\n"})
     files = manifest(spark, [(n, path, datetime(2026, 1, 1, 10)) for n, path, _ in rows])
