Patient traces: find addresses without a pattern, look for phones only where ten digits are

Symptom: find_patient_traces uses far more CPU than its texts need.
Evidence: In Spark's event log, 116 of its 149 CPU seconds in tasks went into searching the texts (150,000 notes and 1,000 landed files, 8 cores). Two patterns looked for every address and a third for every phone number; together they took over twice as long as each alone.
Fix: Addresses are cut out around each @ by plain text functions. The phone detector runs only on texts with ten digits that can form one number, as shorter numbers never count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1469 -> 1106 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 198 -> 198 MB; at 6 GB of input CPU 6203 -> 4888 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 5.39 GB, longest task 130 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1206 -> 1101 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 37 -> 9 s, peak JVM execution memory of a task 198 -> 198 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +12,25 @@ from landward.operators.records import cells
 from landward.plans.loads import ascii_lower
 from landward.sources.records import landed_records
 
-#: A run of address characters up to an @, and what a host can be made of after it. The
-#: host isn't consumed, because in `a@b@c` it is also the start of the next address.
-ADDRESS = r"(?:(?<![A-Za-z0-9._+-])[A-Za-z0-9._+-]++)?@(?=([A-Za-z0-9.-]*+))"
+#: What a host can be made of, and what can stand before the @ of an address.
+HOST = ascii_letters + digits + ".-"
+MAILBOX = HOST + "_+"
+#: Any match of the phone detector with ten digits or more holds this.
+TEN_DIGITS = r"\d{3}\W*+\d{3}\W*+\d{4}"
 PHONE_DIGITS = 10
 
 
 def _last_digits(number: Column) -> Column:
     """The last ten digits of a phone number; null if it has fewer."""
-    digits = F.regexp_replace(number, "[^0-9]", "")
-    return F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS)))
+    found = F.regexp_replace(number, "[^0-9]", "")
+    return F.when(F.length(found) >= PHONE_DIGITS, F.substring(found, -PHONE_DIGITS, PHONE_DIGITS))
+
+
+def _address(before: Column, after: Column) -> Column:
+    """The address around an @, in lower case: the end of the text before it and the start of the text after it."""
+    mailbox = F.substring(before, F.length(F.rtrim(before, F.lit(MAILBOX))) + 1, F.length(before))
+    host = F.substring(after, F.lit(1), F.length(after) - F.length(F.ltrim(after, F.lit(HOST))))
+    return ascii_lower(F.concat(mailbox, F.lit("@"), F.rtrim(host, F.lit(".-"))))
 
 
 def _of_kind(kind: str, values: Column) -> Column:
@@ -30,11 +41,12 @@ def _of_kind(kind: str, values: Column) -> Column:
 
 def text_identifiers(text: str) -> Column:
     """Every e-mail address (in lower case) and phone number (its last ten digits) in a text, each once."""
-    has_address = F.contains(F.col(text), F.lit("@"))
-    found = F.zip_with(F.regexp_extract_all(text, F.lit(ADDRESS), 0), F.regexp_extract_all(text, F.lit(ADDRESS), 1),
-                       lambda start, host: ascii_lower(F.concat(start, F.rtrim(host, F.lit(".-")))))
-    addresses = F.coalesce(F.when(has_address, found), F.array().cast("array<string>"))
-    numbers = F.transform(extract(text, "phone"), _last_digits)
+    # Addresses are cut out by plain text functions: searching for them by a pattern takes several times as long.
+    parts = F.split(text, "@")
+    found = F.zip_with(parts, F.slice(parts, 2, F.size(parts)), _address)  # null for the last part
+    none = F.array().cast("array<string>")
+    addresses = F.coalesce(F.when(F.contains(F.col(text), F.lit("@")), found), none)
+    numbers = F.coalesce(F.when(F.col(text).rlike(TEN_DIGITS), F.transform(extract(text, "phone"), _last_digits)), none)
     return F.explode(F.concat(_of_kind("email", addresses), _of_kind("phone", numbers)))
 
 

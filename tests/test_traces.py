@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from landward.plans.traces import find_traces
+from landward.plans.traces import find_traces, text_identifiers
 
 # Invented patients; two share a phone number, and one row is repeated.
 PATIENTS = [(1, " Ann.Lee@Mail.example ", "(212) 555-0143"), (1, " Ann.Lee@Mail.example ", "(212) 555-0143"),
@@ -31,3 +31,18 @@ def test_long_runs_take_linear_time(spark):
     patients = spark.createDataFrame(PATIENTS, "Patient_ID bigint, Email_Address string, Phone_Number string")
     texts = spark.createDataFrame([("note", 1, "a" * 600_000 + "!bo@b.example " + "x@" * 100_000)], "place string, place_id bigint, text string")
     assert [r.identifier for r in find_traces(patients, texts).collect()] == ["bo@b.example"]
+
+
+def test_identifiers_of_odd_texts(spark):
+    """Invented texts. Addresses are found without a pattern, so the phone detector's is the only one that looks for all matches."""
+    texts = {
+        "a@b@c": ["a@b", "b@c"], "@": ["@"], "@@": ["@"], "é.x@Y.example.-é": [".x@y.example"], "ÄB_c+d@e_f": ["b_c+d@e"], "x@\ny": ["x@"],
+        "x @ y": ["@"], "555-0143 (212) 555-0143": ["2125550143"], "1 212 555 0143": ["2125550143"], "2125550143": [], "12345678": [],
+        "555-0143212-555-0143": ["5550143212"], "212é555é0143": ["2125550143"], "": [], None: []}
+    rows = spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "n int, text string")
+    found = rows.select("n", text_identifiers("text").alias("found"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    by_text = [[] for _ in texts]
+    for r in found.collect():
+        by_text[r.n].append(r.found.identifier)
+    assert dict(zip(texts, by_text, strict=True)) == texts
